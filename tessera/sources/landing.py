@@ -119,6 +119,10 @@ def link_line_rejects(links: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- weighted edges
 
 
+# A field of a weighted edge line: a run of characters other than Java's white space (\s).
+FIELD_PATTERN = r"[^ \t\n\x0B\f\r]+"
+
+
 def parse_weighted_link_lines(links: DataFrame) -> DataFrame:
     """All weighted link lines, parsed: landing columns plus ``edge_id, src, dst, weight, reason``.
 
@@ -126,7 +130,7 @@ def parse_weighted_link_lines(links: DataFrame) -> DataFrame:
     (decimal 64-bit integers) and a finite decimal weight. Later fields are ignored. Otherwise
     ``reason`` is the first of ``null``, ``blank``, ``fields``, ``number`` that applies.
     """
-    fields = F.regexp_extract_all(F.col("line"), F.lit(r"\S+"), 0)
+    fields = F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 0)
     parsed = links.select(
         "line_id",
         "path",
