@@ -73,17 +73,19 @@ def document_frequency_by(docs: DataFrame, by: str, text_col: str = "text") -> D
     return per_doc.groupBy(by, "term").agg(F.count(F.lit(1)).alias("doc_freq"))
 
 
-FREQUENCY_ORDER = (F.desc("doc_freq"), F.asc("term"))
+def frequency_order() -> tuple:
+    """Most documents first, then term ascending in byte order."""
+    return (F.desc("doc_freq"), F.asc("term"))
 
 
 def top_k_terms(docs: DataFrame, k: int = 20, text_col: str = "text") -> DataFrame:
     """The ``k`` terms in the most documents: ``rank, term, doc_freq``; ties go to the smaller term."""
-    return top_k(document_frequency(docs, text_col=text_col), k, FREQUENCY_ORDER)
+    return top_k(document_frequency(docs, text_col=text_col), k, frequency_order())
 
 
 def top_k_terms_by(docs: DataFrame, by: str, k: int = 10, text_col: str = "text") -> DataFrame:
     """Per ``by`` value, its ``k`` terms in the most documents: ``by, rank, term, doc_freq``."""
-    return top_k_per_group(document_frequency_by(docs, by, text_col), k, (by,), FREQUENCY_ORDER)
+    return top_k_per_group(document_frequency_by(docs, by, text_col), k, (by,), frequency_order())
 
 
 def term_index(docs: DataFrame, id_col: str = "line_id", text_col: str = "text") -> DataFrame:

@@ -232,3 +232,6 @@ SELECT node, dist, array_to_string(path, '->') AS path FROM ({bellman_ford_sql(_
 
 PART_ORDER_REVERSE_ADJACENCY_SQL = f"""
 SELECT dst AS node, list(src ORDER BY src) AS sources FROM ({_PART_ORDER_EDGES_SQL}) GROUP BY dst"""
+
+REVERSE_GRAPH_JOB_SQL = f"""
+SELECT dst AS node, list(src ORDER BY src) AS sources FROM ({READ_EDGES_SQL}) GROUP BY dst"""

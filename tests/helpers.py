@@ -42,6 +42,8 @@ def _norm(value):
         if math.isnan(value):
             return "nan"
         return round(value, 9)
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "tolist"):
