@@ -185,3 +185,33 @@ SELECT line_id, pos::INTEGER AS pos, token FROM (
         SELECT line_id, regexp_split_to_array(lower(replace(text, chr(304), 'i' || chr(775))), {WORD_SPLIT_SQL}) AS pieces
         FROM ({CORPUS_LINES_SQL})))
     WHERE regexp_matches(piece, '^[a-z]')))"""
+
+
+def _line_terms(spark: SparkSession, root: str) -> DataFrame:
+    return text.distinct_terms(_lines(spark, root))
+
+
+def approx_document_frequency(spark: SparkSession, root: str, eps: float = 0.001) -> DataFrame:
+    """Count-min estimate of the lines containing each term: ``term, est_doc_freq``; never below
+    the true count, above it by at most ``eps`` times the number of lines with a term (99%)."""
+    from tessera.operators import sketches
+
+    est = sketches.approx_frequency(_line_terms(spark, root), "term", eps, 0.01)
+    return est.select("term", F.col("est").alias("est_doc_freq"))
+
+
+def approx_top_k_terms(spark: SparkSession, root: str, k: int = 20, eps: float = 0.001) -> DataFrame:
+    """The ``k`` terms with the largest count-min estimates: ``rank, term, est_doc_freq``."""
+    from tessera.operators import sketches
+
+    top = sketches.approx_top_k(_line_terms(spark, root), "term", k, eps, 0.01)
+    return top.select("rank", "term", F.col("est").alias("est_doc_freq"))
+
+
+def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog++ estimate of the number of distinct terms: ``approx_terms``."""
+    from tessera.operators import sketches
+
+    return sketches.approx_distinct(_line_terms(spark, root), "term").select(
+        F.col("approx").alias("approx_terms")
+    )

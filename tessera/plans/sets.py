@@ -209,3 +209,10 @@ e AS (SELECT rid1 AS a, rid2 AS b FROM p UNION SELECT rid2, rid1 FROM p),
 reach(v, r) AS (SELECT a, a FROM e UNION SELECT reach.v, e.b FROM reach JOIN e ON e.a = reach.r),
 g AS (SELECT v AS rid, min(r) AS group_id FROM reach GROUP BY v)
 SELECT rid, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g"""
+
+
+def minhash_similarity_join(spark: SparkSession, root: str, t: float = 0.8) -> DataFrame:
+    """Jaccard pairs at ``t`` found by MinHash banding and verified exactly: ``rid1, rid2, sim``."""
+    from tessera.operators import minhash
+
+    return minhash.minhash_jaccard_join(_current(spark, root), t)
