@@ -215,3 +215,7 @@ def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_distinct(_line_terms(spark, root), "term").select(
         F.col("approx").alias("approx_terms")
     )
+
+AVG_WORD_LENGTH_WORDS_SQL = f"""
+SELECT left(token, 1) AS initial, sum(length(token))::DOUBLE / count(*) AS avg_len, count(*) AS words
+FROM ({CORPUS_WORDS_SQL}) GROUP BY 1"""
