@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal integer: optional sign, digits only (leading zeros allowed).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Decimal integer: optional sign, digits only (leading zeros allowed). \z is the absolute end:
+# Java's $ would also accept a trailing line terminator such as CR.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Finite decimal number, plain or with an exponent: 12, 12.0, .5, 3., 1.200000e+01.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def to_long(text: Column) -> Column:
@@ -29,4 +30,4 @@ def to_finite_double(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Empty or white space only (Java ``\\s``)."""
-    return text.rlike(r"^[ \t\n\x0B\f\r]*$")
+    return text.rlike(r"^[ \t\n\x0B\f\r]*\z")

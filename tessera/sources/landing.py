@@ -56,7 +56,7 @@ def read_lines(corpus: DataFrame) -> DataFrame:
             "line_id",
             "path",
             "line_no",
-            F.regexp_replace("text", "\r$", "").alias("text"),
+            F.regexp_replace("text", "\r\\z", "").alias("text"),
         )
     )
 

@@ -63,6 +63,7 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
 
 def assert_same_rows(spark_rows: list[tuple], sql_rows: list[tuple]) -> None:
     assert len(spark_rows) == len(sql_rows), (len(spark_rows), len(sql_rows))
-    missing = [r for r in sql_rows if r not in set(spark_rows)]
+    have = set(spark_rows)
+    missing = [r for r in sql_rows if r not in have]
     assert not missing, missing[:5]
     assert spark_rows == sql_rows
