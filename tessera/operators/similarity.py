@@ -131,16 +131,32 @@ def size_filter(n1: Column, n2: Column, t: Decimal) -> Column:
     return F.least(n1, n2).cast("decimal(20,0)") >= _lit(t) * F.greatest(n1, n2)
 
 
-def candidate_pairs(prefixes: DataFrame, t: float | str | Decimal = 0.8) -> DataFrame:
+def positional_filter(pos1: Column, n1: Column, pos2: Column, n2: Column, t: Decimal) -> Column:
+    """Overlap bound from the positions of a shared token (Xiao et al., WWW 2008).
+
+    If the first common token of two ordered sets sits at ``pos1`` and ``pos2``, their overlap is
+    at most ``1 + min(n1 - pos1, n2 - pos2)``, and Jaccard ``>= t`` needs an overlap of at least
+    ``t / (1 + t) * (n1 + n2)``. The first common token is in both prefixes of any qualifying
+    pair, so keeping a candidate row when its bound suffices never loses a pair.
+    """
+    bound = F.lit(1) + F.least(n1 - pos1, n2 - pos2)
+    return (F.lit(1) + _lit(t)) * bound >= _lit(t) * (n1 + n2)
+
+
+def candidate_pairs(prefixes: DataFrame, t: float | str | Decimal = 0.8, positional: bool = False) -> DataFrame:
     """Pairs sharing a prefix token and passing the size filter: ``rid1, rid2, token``, one row
-    per shared prefix token. Hot prefix tokens are split into blocks (``skew.self_pairs``)."""
+    per shared prefix token. With ``positional`` the positional filter also applies (the joins
+    use it; the listed candidates do not). Hot prefix tokens are split into blocks."""
     t = threshold(t)
+    condition = size_filter(F.col("n1"), F.col("n2"), t)
+    if positional:
+        condition = condition & positional_filter(F.col("pos1"), F.col("n1"), F.col("pos2"), F.col("n2"), t)
     pairs = skew.self_pairs(
-        prefixes.select("token", "rid", "n"),
+        prefixes.select("token", "rid", "n", "pos"),
         key="token",
         id_col="rid",
-        keep=("n",),
-        condition=size_filter(F.col("n1"), F.col("n2"), t),
+        keep=("n", "pos"),
+        condition=condition,
     )
     return pairs.select("rid1", "rid2", "token")
 
@@ -181,7 +197,7 @@ def verify_jaccard(pairs: DataFrame, records: DataFrame, t: float | str | Decima
 
 
 def _join(ordered: DataFrame, records: DataFrame, t: Decimal, with_sizes: bool) -> DataFrame:
-    pairs = dedupe_pairs(candidate_pairs(prefix_tokens(ordered, t), t))
+    pairs = dedupe_pairs(candidate_pairs(prefix_tokens(ordered, t), t, positional=True))
     scored = score_pairs(pairs, records)
     kept = scored.where((F.col("o") > 0) & at_least(F.col("o"), F.col("u"), t))
     return kept.select("rid1", "rid2", "sim", *(["o", "u"] if with_sizes else []))
@@ -191,7 +207,7 @@ def jaccard_join_presorted(records: DataFrame, t: float | str | Decimal = 0.8, w
     """Exact Jaccard self-join of records whose tokens already follow one common order:
     ``rid1, rid2, sim`` with ``rid1 < rid2`` and ``sim >= t``. ``rid`` must be unique."""
     t = threshold(t)
-    records = records.select("rid", "tokens", F.size("tokens").alias("n"))
+    records = records_of(records)
     return _join(records, records, t, with_sizes)
 
 

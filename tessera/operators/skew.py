@@ -50,7 +50,7 @@ def self_pairs(
     keep: Sequence[str] = (),
     condition: Column | None = None,
     hot_keys: int = DEFAULT_HOT_KEYS,
-    rows_per_block: int = 20_000,
+    rows_per_block: int = 2_000,
     max_blocks: int = 64,
 ) -> DataFrame:
     """All pairs of rows sharing ``key`` with ``id1 < id2``: ``key, <id>1, <id>2, <keep>1, <keep>2``.
