@@ -7,9 +7,10 @@ their tokens in one common order; so the theta join becomes an equi-join on pref
 (Vernica et al., SIGMOD 2010), and the size filter ``min(n1, n2) >= t * max(n1, n2)`` removes
 pairs that cannot reach ``t`` (Bayardo et al., WWW 2007). Each surviving pair is scored once.
 
-Thresholds are exact decimals: ``ceil(t * n)`` and every ``>= t`` test run in decimal arithmetic,
-so ``t = 0.28`` with ``n = 25`` gives 7 and pairs exactly at ``t`` are kept. ``sim`` itself is the
-double ``o / (n1 + n2 - o)``.
+Thresholds are exact: ``t`` is taken as the fraction ``num / den`` it was written as, and
+``ceil(t * n)`` and every ``>= t`` test are integer arithmetic on 64-bit longs, so ``t = 0.28``
+with ``n = 25`` gives 7, pairs exactly at ``t`` are kept, and the tests stay in generated code
+(no arbitrary-precision decimals per row pair). ``sim`` itself is the double ``o / (n1 + n2 - o)``.
 
 Stages, each a plain DataFrame:
 ``token_frequency`` -> ``rank_tokens`` / ``order_by_frequency`` -> ``prefix_tokens`` ->
@@ -19,6 +20,7 @@ Stages, each a plain DataFrame:
 from __future__ import annotations
 
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,8 +36,10 @@ def threshold(t: float | str | Decimal) -> Decimal:
     return value
 
 
-def _lit(t: Decimal) -> Column:
-    return F.lit(t).cast("decimal(20,10)")
+def _ratio(t: Decimal) -> tuple[Column, Column]:
+    """``t`` as an exact fraction ``(num, den)`` of long literals."""
+    frac = Fraction(t)
+    return F.lit(frac.numerator).cast("long"), F.lit(frac.denominator).cast("long")
 
 
 def records_of(sets: DataFrame, rid: str = "rid", tokens: str = "tokens") -> DataFrame:
@@ -111,16 +115,19 @@ def order_by_frequency(records: DataFrame, freqs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- prefix filter
 
 
-def prefix_length(n: Column, t: Decimal) -> Column:
-    """``min(n, n - ceil(t * n) + 1)`` in exact decimal arithmetic."""
-    return F.least(n, n - F.ceil(_lit(t) * n) + F.lit(1)).cast("int")
+def prefix_length(n: str, t: Decimal) -> Column:
+    """``min(n, n - ceil(t * n) + 1)`` for the integer column named ``n``, in exact integer
+    arithmetic: ``ceil(num * n / den)`` is ``(num * n + den - 1) div den``."""
+    frac = Fraction(t)
+    num, den = frac.numerator, frac.denominator
+    return F.expr(f"CAST(least({n}, {n} - ({num} * CAST({n} AS BIGINT) + {den} - 1) div {den} + 1) AS INT)")
 
 
 def prefix_tokens(ordered: DataFrame, t: float | str | Decimal = 0.8) -> DataFrame:
     """Inverted index of the leading tokens of each ordered record: ``rid, n, pos, token``."""
     t = threshold(t)
     nonempty = ordered.where(F.col("n") >= 1)
-    prefix = F.slice("tokens", 1, prefix_length(F.col("n"), t))
+    prefix = F.slice("tokens", 1, prefix_length("n", t))
     return nonempty.select("rid", "n", F.posexplode(prefix).alias("pos", "token")).select(
         "rid", F.col("n").cast("int").alias("n"), (F.col("pos") + 1).cast("int").alias("pos"), "token"
     )
@@ -128,7 +135,8 @@ def prefix_tokens(ordered: DataFrame, t: float | str | Decimal = 0.8) -> DataFra
 
 def size_filter(n1: Column, n2: Column, t: Decimal) -> Column:
     """``min(n1, n2) / max(n1, n2) >= t`` without division, exactly."""
-    return F.least(n1, n2).cast("decimal(20,0)") >= _lit(t) * F.greatest(n1, n2)
+    num, den = _ratio(t)
+    return den * F.least(n1, n2) >= num * F.greatest(n1, n2)
 
 
 def positional_filter(pos1: Column, n1: Column, pos2: Column, n2: Column, t: Decimal) -> Column:
@@ -139,8 +147,9 @@ def positional_filter(pos1: Column, n1: Column, pos2: Column, n2: Column, t: Dec
     ``t / (1 + t) * (n1 + n2)``. The first common token is in both prefixes of any qualifying
     pair, so keeping a candidate row when its bound suffices never loses a pair.
     """
+    num, den = _ratio(t)
     bound = F.lit(1) + F.least(n1 - pos1, n2 - pos2)
-    return (F.lit(1) + _lit(t)) * bound >= _lit(t) * (n1 + n2)
+    return (den + num) * bound >= num * (n1 + n2)
 
 
 def candidate_pairs(prefixes: DataFrame, t: float | str | Decimal = 0.8, positional: bool = False) -> DataFrame:
@@ -184,7 +193,8 @@ def score_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
 
 def at_least(o: Column, u: Column, t: Decimal) -> Column:
     """``o / u >= t`` exactly (``u > 0``)."""
-    return o.cast("decimal(20,0)") >= _lit(t) * u
+    num, den = _ratio(t)
+    return den * o >= num * u
 
 
 def verify_jaccard(pairs: DataFrame, records: DataFrame, t: float | str | Decimal = 0.8) -> DataFrame:
@@ -196,31 +206,58 @@ def verify_jaccard(pairs: DataFrame, records: DataFrame, t: float | str | Decima
     )
 
 
-def _join(ordered: DataFrame, records: DataFrame, t: Decimal, with_sizes: bool) -> DataFrame:
-    pairs = dedupe_pairs(candidate_pairs(prefix_tokens(ordered, t), t, positional=True))
-    scored = score_pairs(pairs, records)
-    kept = scored.where((F.col("o") > 0) & at_least(F.col("o"), F.col("u"), t))
-    return kept.select("rid1", "rid2", "sim", *(["o", "u"] if with_sizes else []))
+def _join(ordered: DataFrame, t: Decimal, with_sizes: bool) -> DataFrame:
+    """Prefix-filtered self-join of ordered records with the pairs scored inside the join.
+
+    Each prefix row carries its record's tokens, so a candidate is scored where it is produced
+    (size, positional and exact Jaccard tests in one stage) and only qualifying pairs are
+    shuffled, once, to remove pairs found through several shared prefix tokens. The alternative,
+    shuffling every candidate twice to fetch both token lists, costs far more whenever
+    candidates outnumber records, which is the usual case for frequent tokens.
+    """
+    prefixes = (
+        ordered.where(F.col("n") >= 1)
+        .select(
+            "rid",
+            F.col("n").cast("int").alias("n"),
+            "tokens",
+            F.posexplode(F.slice("tokens", 1, prefix_length("n", t))).alias("pos", "token"),
+        )
+        .withColumn("pos", F.col("pos") + 1)
+    )
+    condition = size_filter(F.col("n1"), F.col("n2"), t) & positional_filter(
+        F.col("pos1"), F.col("n1"), F.col("pos2"), F.col("n2"), t
+    )
+    pairs = skew.self_pairs(
+        prefixes, key="token", id_col="rid", keep=("n", "pos", "tokens"), condition=condition
+    )
+    scored = (
+        pairs.withColumn("o", F.size(F.array_intersect("tokens1", "tokens2")))
+        .withColumn("u", F.col("n1") + F.col("n2") - F.col("o"))
+        .where((F.col("o") > 0) & at_least(F.col("o"), F.col("u"), t))
+        .select("rid1", "rid2", (F.col("o").cast("double") / F.col("u")).alias("sim"), "o", "u")
+        .dropDuplicates(["rid1", "rid2"])
+    )
+    return scored.select("rid1", "rid2", "sim", *(["o", "u"] if with_sizes else []))
 
 
 def jaccard_join_presorted(records: DataFrame, t: float | str | Decimal = 0.8, with_sizes: bool = False) -> DataFrame:
     """Exact Jaccard self-join of records whose tokens already follow one common order:
     ``rid1, rid2, sim`` with ``rid1 < rid2`` and ``sim >= t``. ``rid`` must be unique."""
     t = threshold(t)
-    records = records_of(records)
-    return _join(records, records, t, with_sizes)
+    return _join(records_of(records), t, with_sizes)
 
 
 def jaccard_join(records: DataFrame, t: float | str | Decimal = 0.8, with_sizes: bool = False) -> DataFrame:
     """Exact Jaccard self-join of records in any token order: ``rid1, rid2, sim``.
 
-    Tokens are first ordered rarest first. The ordered records are checkpointed because the
-    prefix index and the scoring both read them.
+    Tokens are first ordered rarest first, which keeps prefix groups small. The ordered records
+    are checkpointed: the hot-token count and the prefix index both read them.
     """
     t = threshold(t)
     records = records_of(records)
     ordered = order_by_frequency(records, token_frequency(records)).checkpoint()
-    return _join(ordered, ordered, t, with_sizes)
+    return _join(ordered, t, with_sizes)
 
 
 # ---------------------------------------------------------------- reports over the pairs

@@ -7,7 +7,8 @@ Both split the hottest keys off explicitly:
 * The hot keys are the ``hot_keys`` largest by row count, found with a distributed top-k. Their
   number is fixed, so broadcasting them has a proven size bound, and every other key holds at most
   ``rows / hot_keys`` rows.
-* A lookup joins hot keys map-side against the broadcast table and the rest with a shuffle join.
+* A lookup takes hot keys' values from the broadcast and salts their fact rows so the shuffle
+  join spreads them evenly; other keys join normally.
 * A self-join splits each hot key's rows into ``b`` blocks and meets every pair of blocks in its
   own cell (the triangle of a ``b x b`` grid); each pair of rows is produced by exactly one cell.
 """
@@ -35,12 +36,29 @@ def lookup_join(
     hot_keys: int = DEFAULT_HOT_KEYS,
 ) -> DataFrame:
     """Inner join of ``facts`` with ``lookup`` (one row per ``key``; ``count_col`` is the number of
-    fact rows of the key), without sending a hot key's fact rows to one task."""
-    hot = F.broadcast(hottest_keys(lookup, key, count_col, hot_keys))
-    hot_part = facts.join(hot, key)
-    cold_facts = facts.join(hot.select(key), key, "left_anti")
-    cold_part = cold_facts.join(lookup, key)
-    return hot_part.unionByName(cold_part)
+    fact rows of the key), without sending a hot key's fact rows to one task.
+
+    Hot keys take their lookup values from a broadcast (bounded by ``hot_keys`` rows); their fact
+    rows then join on a salted key that spreads them evenly and matches nothing. One pass over
+    ``facts``, one shuffle.
+    """
+    value_cols = [c for c in lookup.columns if c != key]
+    hot = hottest_keys(lookup, key, count_col, hot_keys).select(
+        key, *[F.col(c).alias(f"_hot_{c}") for c in value_cols], F.lit(True).alias("_hot")
+    )
+    tagged = facts.join(F.broadcast(hot), key, "left")
+    salted = F.when(
+        F.col("_hot").isNull(), F.col(key).cast("string")
+    ).otherwise(F.concat(F.lit("\u0000hot:"), F.xxhash64(*[F.col(c) for c in facts.columns]).cast("string")))
+    cold = lookup.select(F.col(key).cast("string").alias("_jk"), *[F.col(c).alias(f"_cold_{c}") for c in value_cols])
+    joined = tagged.withColumn("_jk", salted).join(cold, "_jk", "left")
+    out = joined.select(
+        *facts.columns,
+        *[F.coalesce(F.col(f"_hot_{c}"), F.col(f"_cold_{c}")).alias(c) for c in value_cols],
+        F.col("_hot").isNotNull().alias("_is_hot"),
+        F.col(f"_cold_{value_cols[0]}").isNotNull().alias("_in_cold"),
+    )
+    return out.where(F.col("_is_hot") | F.col("_in_cold")).drop("_is_hot", "_in_cold")
 
 
 def self_pairs(
@@ -57,21 +75,12 @@ def self_pairs(
 
     ``condition`` is an optional extra predicate over the suffixed ``…1``/``…2`` columns.
     Keys with more than ``rows_per_block`` rows among the ``hot_keys`` largest are split into
-    blocks, so no task handles more than about ``(2 * rows_per_block)^2`` row pairs of one key.
+    ``b`` blocks; a row of block ``i`` goes to the cells ``(min(i, j), max(i, j))`` for every
+    block ``j``, and a pair is kept only in the cell of its own two blocks. Other keys form a
+    single cell. Both sides of the join are the same tagged table, so Spark computes and
+    shuffles it once and reuses the exchange.
     """
     cols = [id_col, *keep]
-
-    def side(df: DataFrame, suffix: str) -> DataFrame:
-        return df.select(
-            key, *[F.col(c).alias(f"{c}{suffix}") for c in cols], *[c for c in df.columns if c.startswith("_")]
-        )
-
-    def pair_filter(joined: DataFrame) -> DataFrame:
-        cond = F.col(f"{id_col}1") < F.col(f"{id_col}2")
-        if condition is not None:
-            cond = cond & condition
-        return joined.where(cond)
-
     sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     hot = (
         hottest_keys(sizes, key, "_rows", hot_keys)
@@ -83,32 +92,33 @@ def self_pairs(
             .alias("_blocks"),
         )
     )
-    hot_b = F.broadcast(hot)
-
-    cold_rows = rows.join(hot_b.select(key), key, "left_anti")
-    cold = pair_filter(side(cold_rows, "1").join(side(cold_rows, "2"), key))
-
-    # Hot keys: each row goes to the b cells that pair its block with every block.
-    blocked = rows.join(hot_b, key).withColumn(
-        "_block", F.pmod(F.xxhash64(F.col(id_col)), F.col("_blocks")).cast("int")
-    )
-    celled = blocked.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
-        *rows.columns,
-        "_block",
-        F.least("_block", "_other").alias("_lo"),
-        F.greatest("_block", "_other").alias("_hi"),
-    )
-    left = side(celled, "1").withColumnRenamed("_block", "_block1")
-    right = side(celled, "2").withColumnRenamed("_block", "_block2")
-    joined = left.join(right, [key, "_lo", "_hi"])
-    hot_pairs = pair_filter(
-        joined.where(
-            (F.least("_block1", "_block2") == F.col("_lo"))
-            & (F.greatest("_block1", "_block2") == F.col("_hi"))
+    tagged = rows.select(key, *cols).join(F.broadcast(hot), key, "left")
+    blocks = F.coalesce(F.col("_blocks"), F.lit(1))
+    block = F.pmod(F.xxhash64(F.col(id_col)), blocks).cast("int")
+    celled = (
+        tagged.withColumn("_block", block)
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select(
+            key,
+            *cols,
+            "_block",
+            F.least("_block", "_other").alias("_lo"),
+            F.greatest("_block", "_other").alias("_hi"),
         )
     )
-    out = [key, *[f"{c}1" for c in cols], *[f"{c}2" for c in cols]]
-    return cold.select(*out).unionByName(hot_pairs.select(*out))
+    # A fixed partition count: the join output is quadratic in the group sizes, so partitions that
+    # look small in bytes before the join must not be coalesced into a few tasks.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    celled = celled.repartition(parts, key, "_lo", "_hi")
+    left = celled.select(key, "_lo", "_hi", *[F.col(c).alias(f"{c}1") for c in cols], F.col("_block").alias("_b1"))
+    right = celled.select(key, "_lo", "_hi", *[F.col(c).alias(f"{c}2") for c in cols], F.col("_block").alias("_b2"))
+    cond = F.col(f"{id_col}1") < F.col(f"{id_col}2")
+    if condition is not None:
+        cond = cond & condition
+    joined = left.join(right, [key, "_lo", "_hi"]).where(
+        (F.least("_b1", "_b2") == F.col("_lo")) & (F.greatest("_b1", "_b2") == F.col("_hi")) & cond
+    )
+    return joined.select(key, *[f"{c}1" for c in cols], *[f"{c}2" for c in cols])
 
 
 def as_struct_order(cols: Sequence[str]) -> Column:

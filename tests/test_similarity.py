@@ -63,7 +63,7 @@ def test_zero_threshold_means_sharing_a_token(sets_df):
 def test_exact_prefix_arithmetic(spark):
     # 25 * 0.28 is 7.000000000000001 in doubles; exact arithmetic gives p = 19.
     df = spark.createDataFrame([(1, 25)], "rid long, n int")
-    p = df.select(similarity.prefix_length(F.col("n"), Decimal("0.28"))).collect()[0][0]
+    p = df.select(similarity.prefix_length("n", Decimal("0.28"))).collect()[0][0]
     assert p == 19
 
 
