@@ -2,10 +2,10 @@
 
 * Count-min sketch (Cormode and Muthukrishnan, 2005): ``depth`` rows of ``width`` counters; an
   item adds 1 to one counter per row, chosen by a per-row hash. The estimate is the least of its
-  counters, never below the true count, and above it by at most ``eps * N`` with probability
-  ``1 - delta`` for ``width = ceil(e / eps)`` and ``depth = ceil(ln(1 / delta))``. The sketch is a
+  counters, never below the true count, and above it by at most ``e * total / width`` with
+  probability ``1 - delta`` for ``depth = ceil(ln(1 / delta))``. The sketch is a
   ``groupBy(row, bucket).count()``: every map task emits at most ``depth * width`` rows, and the
-  finished sketch has that size, so it is broadcast with a proven bound.
+  finished sketch has that many rows, a bound known before it is broadcast.
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
 """
 
@@ -19,9 +19,16 @@ from pyspark.sql import functions as F
 from tessera.operators.ranking import top_k
 
 
-def sketch_shape(eps: float, delta: float) -> tuple[int, int]:
-    """``(depth, width)`` of a count-min sketch with error ``eps * N`` at confidence ``1 - delta``."""
-    return math.ceil(math.log(1.0 / delta)), math.ceil(math.e / eps)
+# Sketches with more cells than this are joined by a shuffle instead of a broadcast.
+BROADCAST_CELLS = 2_000_000
+
+
+def sketch_shape(total: int, max_error: float, delta: float) -> tuple[int, int]:
+    """``(depth, width)`` of a count-min sketch over ``total`` items whose estimates exceed the
+    true counts by at most ``max_error`` with probability ``1 - delta`` per item."""
+    depth = max(1, math.ceil(math.log(1.0 / delta)))
+    width = max(1, math.ceil(math.e * max(total, 1) / max(max_error, 1e-12)))
+    return depth, width
 
 
 def _buckets(item: str, depth: int, width: int):
@@ -33,35 +40,40 @@ def _buckets(item: str, depth: int, width: int):
     )
 
 
-def count_min_sketch(items: DataFrame, item: str, eps: float = 0.001, delta: float = 0.01) -> DataFrame:
+def count_min_sketch(items: DataFrame, item: str, depth: int, width: int) -> DataFrame:
     """Count-min sketch of the rows of ``items`` by ``item``: ``row, bucket, cnt``."""
-    depth, width = sketch_shape(eps, delta)
     cells = items.select(_buckets(item, depth, width).alias("c")).select("c.row", "c.bucket")
     return cells.groupBy("row", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def estimate(keys: DataFrame, item: str, sketch: DataFrame, eps: float = 0.001, delta: float = 0.01) -> DataFrame:
+def estimate(keys: DataFrame, item: str, sketch: DataFrame, depth: int, width: int) -> DataFrame:
     """Count-min estimate for every row of ``keys`` (one per ``item``): ``item, est``.
 
-    ``keys`` should already be partitioned by ``item`` (for example the output of a
-    ``groupBy(item)``) so that the final ``min`` needs no shuffle.
+    The sketch has at most ``depth * width`` rows, known before the join; it is broadcast when
+    that bound is below :data:`BROADCAST_CELLS`, and joined by a shuffle otherwise.
     """
-    depth, width = sketch_shape(eps, delta)
     probes = keys.select(item, _buckets(item, depth, width).alias("c")).select(item, "c.row", "c.bucket")
-    hits = probes.join(F.broadcast(sketch), ["row", "bucket"], "left")
+    table = F.broadcast(sketch) if depth * width <= BROADCAST_CELLS else sketch
+    hits = probes.join(table, ["row", "bucket"], "left")
     return hits.groupBy(item).agg(F.min(F.coalesce("cnt", F.lit(0))).alias("est"))
 
 
-def approx_frequency(items: DataFrame, item: str, eps: float = 0.001, delta: float = 0.01) -> DataFrame:
-    """Every distinct ``item`` with its count-min estimate: ``item, est``."""
-    sketch = count_min_sketch(items, item, eps, delta)
+def approx_frequency(items: DataFrame, item: str, max_error: float, delta: float = 0.01) -> DataFrame:
+    """Every distinct ``item`` with its count-min estimate: ``item, est``.
+
+    The estimate never falls below the true count and exceeds it by at most ``max_error`` with
+    probability ``1 - delta``. The sketch width follows from the number of items, counted first.
+    """
+    total = items.count()
+    depth, width = sketch_shape(total, max_error, delta)
+    sketch = count_min_sketch(items, item, depth, width)
     keys = items.groupBy(item).agg(F.count(F.lit(1)).alias("_n")).select(item)
-    return estimate(keys, item, sketch, eps, delta)
+    return estimate(keys, item, sketch, depth, width)
 
 
-def approx_top_k(items: DataFrame, item: str, k: int, eps: float = 0.001, delta: float = 0.01) -> DataFrame:
+def approx_top_k(items: DataFrame, item: str, k: int, max_error: float, delta: float = 0.01) -> DataFrame:
     """The ``k`` items with the largest count-min estimates: ``rank, item, est``."""
-    est = approx_frequency(items, item, eps, delta)
+    est = approx_frequency(items, item, max_error, delta)
     return top_k(est, k, (F.desc("est"), F.asc(item)))
 
 

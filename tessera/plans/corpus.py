@@ -191,12 +191,19 @@ def _line_terms(spark: SparkSession, root: str) -> DataFrame:
     return text.distinct_terms(_lines(spark, root))
 
 
+def _error_budget(spark: SparkSession, root: str, eps: float) -> float:
+    """``eps`` times the number of lines with at least one term."""
+    lines = text.vocabulary_size(_lines(spark, root)).collect()[0]["lines"]
+    return max(eps * lines, 1e-9)
+
+
 def approx_document_frequency(spark: SparkSession, root: str, eps: float = 0.001) -> DataFrame:
     """Count-min estimate of the lines containing each term: ``term, est_doc_freq``; never below
     the true count, above it by at most ``eps`` times the number of lines with a term (99%)."""
     from tessera.operators import sketches
 
-    est = sketches.approx_frequency(_line_terms(spark, root), "term", eps, 0.01)
+    budget = _error_budget(spark, root, eps)
+    est = sketches.approx_frequency(_line_terms(spark, root), "term", budget, 0.01)
     return est.select("term", F.col("est").alias("est_doc_freq"))
 
 
@@ -204,7 +211,8 @@ def approx_top_k_terms(spark: SparkSession, root: str, k: int = 20, eps: float =
     """The ``k`` terms with the largest count-min estimates: ``rank, term, est_doc_freq``."""
     from tessera.operators import sketches
 
-    top = sketches.approx_top_k(_line_terms(spark, root), "term", k, eps, 0.01)
+    budget = _error_budget(spark, root, eps)
+    top = sketches.approx_top_k(_line_terms(spark, root), "term", k, budget, 0.01)
     return top.select("rank", "term", F.col("est").alias("est_doc_freq"))
 
 

@@ -115,7 +115,8 @@ def part_order_shortest_paths(spark: SparkSession, root: str, source: int = 0) -
 
 def part_order_reverse_adjacency(spark: SparkSession, root: str) -> DataFrame:
     """In-neighbour lists of the part/order graph: ``node, sources``."""
-    return graph.reverse_adjacency(_part_order_edges(spark, root)).select("node", "sources")
+    links = shared.part_order_links(landing.load_table(spark, root, "lineitem"))
+    return graph.reverse_adjacency(links).select("node", "sources")
 
 
 # Reference SQL (DuckDB dialect) over the views ``link_lines``, ``weighted_link_lines`` and
@@ -230,8 +231,9 @@ WHERE l_linenumber = 1 AND l_partkey IS NOT NULL AND l_orderkey IS NOT NULL
 PART_ORDER_SHORTEST_PATHS_SQL = f"""
 SELECT node, dist, array_to_string(path, '->') AS path FROM ({bellman_ford_sql(_PART_ORDER_EDGES_SQL)})"""
 
-PART_ORDER_REVERSE_ADJACENCY_SQL = f"""
-SELECT dst AS node, list(src ORDER BY src) AS sources FROM ({_PART_ORDER_EDGES_SQL}) GROUP BY dst"""
+PART_ORDER_REVERSE_ADJACENCY_SQL = """
+SELECT l_orderkey // 10 AS node, list(l_partkey ORDER BY l_partkey) AS sources FROM lineitem
+WHERE l_linenumber = 1 AND l_partkey IS NOT NULL AND l_orderkey IS NOT NULL GROUP BY 1"""
 
 REVERSE_GRAPH_JOB_SQL = f"""
 SELECT dst AS node, list(src ORDER BY src) AS sources FROM ({READ_EDGES_SQL}) GROUP BY dst"""

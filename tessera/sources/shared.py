@@ -28,6 +28,17 @@ def part_order_edges(lineitem: DataFrame) -> DataFrame:
     )
 
 
+def part_order_links(lineitem: DataFrame) -> DataFrame:
+    """The same directed graph without weights: ``src, dst`` for every row with
+    ``l_linenumber = 1`` and both ends present (the quantity plays no part)."""
+    return lineitem.where(
+        (F.col("l_linenumber") == 1) & F.col("l_partkey").isNotNull() & F.col("l_orderkey").isNotNull()
+    ).select(
+        F.col("l_partkey").cast("long").alias("src"),
+        F.expr("l_orderkey div 10").cast("long").alias("dst"),
+    )
+
+
 def order_baskets(lineitem: DataFrame) -> DataFrame:
     """Order baskets: ``rid = l_orderkey``, ``tokens`` = its distinct part keys as decimal text.
 
