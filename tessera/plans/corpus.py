@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import text
+from tessera.session import scratch_path
 from tessera.sources import landing
 
 
@@ -88,10 +89,12 @@ def daily_top_k_terms(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return text.top_k_terms_by(_dated_lines(spark, root), "day", k)
 
 
-def term_line_index(spark: SparkSession, root: str) -> DataFrame:
-    """Inverted index from each term to the ascending ids of the lines containing it:
-    ``term, line_ids, doc_freq``."""
-    return text.term_index(_lines(spark, root))
+def term_line_index(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Inverted index from each term to the ascending ids of the lines containing it, written as
+    a parquet table at ``table`` (a fresh folder by default): ``term, line_ids, doc_freq``."""
+    out = table or scratch_path(spark, "term-line-index")
+    text.term_index(_lines(spark, root)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def vocabulary_size(spark: SparkSession, root: str) -> DataFrame:

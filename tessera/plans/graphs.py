@@ -19,9 +19,12 @@ def _weighted(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_weighted_edges(landing.load_table(spark, root, landing.WEIGHTED_LINKS))
 
 
-def read_edges(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed edges, one row per line: ``line_id, src, dst``."""
-    return _edges(spark, root)
+def read_edges(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Parsed edges, one row per line: ``line_id, src, dst``. Rejected lines are written, with
+    their reason, to the parquet folder ``quarantine`` (a fresh scratch folder by default)."""
+    raw = landing.load_table(spark, root, landing.LINKS)
+    landing.link_line_rejects(raw).write.parquet(quarantine or scratch_path(spark, "link-line-rejects"))
+    return landing.read_edges(raw)
 
 
 def link_line_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -29,9 +32,14 @@ def link_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     return landing.link_line_rejects(landing.load_table(spark, root, landing.LINKS))
 
 
-def read_weighted_edges(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed weighted edges, one row per line: ``line_id, edge_id, src, dst, weight``."""
-    return _weighted(spark, root)
+def read_weighted_edges(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Parsed weighted edges, one row per line: ``line_id, edge_id, src, dst, weight``. Rejected
+    lines are written, with their reason, to the parquet folder ``quarantine``."""
+    raw = landing.load_table(spark, root, landing.WEIGHTED_LINKS)
+    landing.weighted_link_line_rejects(raw).write.parquet(
+        quarantine or scratch_path(spark, "weighted-link-line-rejects")
+    )
+    return landing.read_weighted_edges(raw)
 
 
 def weighted_link_line_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -188,6 +196,25 @@ SELECT src, dst, min(weight) AS weight, count(*) AS parallel
 FROM ({READ_WEIGHTED_EDGES_SQL}) GROUP BY src, dst"""
 
 
+def relax_rounds_sql(edges_sql: str, source: int = 0, rounds: int = 1) -> str:
+    """The search state after ``rounds`` rounds, with ``changed`` against the round before."""
+    return f"""
+WITH RECURSIVE edges AS ({edges_sql}),
+st(round, node, dist, hops, path, changed) AS (
+  SELECT 0, {source}::BIGINT, 0::DOUBLE, 0, [{source}::BIGINT], true
+  WHERE EXISTS (SELECT 1 FROM edges WHERE src = {source} OR dst = {source})
+  UNION ALL
+  SELECT * FROM (
+    SELECT round + 1 AS round, node, dist, hops, path, fresh FROM (
+      SELECT round, node, dist, hops, path, false AS fresh FROM st
+      UNION ALL
+      SELECT s.round, e.dst, s.dist + e.weight, s.hops + 1, list_append(s.path, e.dst), true
+      FROM st s JOIN edges e ON e.src = s.node WHERE s.changed)
+    QUALIFY row_number() OVER (PARTITION BY node ORDER BY dist, hops, path, fresh) = 1)
+  WHERE round <= {rounds})
+SELECT node, dist, hops::INTEGER AS hops, path, changed FROM st WHERE round = {rounds}"""
+
+
 def bellman_ford_sql(edges_sql: str, source: int = 0) -> str:
     """Rounds of relaxation as a recursive query: the best entry per node after each round, until
     a round changes nothing. Returns ``node, dist, hops, path`` (path as a list)."""
@@ -211,6 +238,7 @@ FROM st WHERE round = (SELECT max(round) FROM st)"""
 
 SHORTEST_PATHS_SQL = bellman_ford_sql(f"SELECT src, dst, weight FROM ({READ_WEIGHTED_EDGES_SQL})")
 SHORTEST_PATHS_RESTART_SQL = SHORTEST_PATHS_SQL
+RELAX_STEP_SQL = relax_rounds_sql(f"SELECT src, dst, weight FROM ({READ_WEIGHTED_EDGES_SQL})", 0, 1)
 REACHABLE_PATHS_SQL = f"""
 SELECT node, dist, array_to_string(path, '->') AS path FROM ({SHORTEST_PATHS_SQL})"""
 

@@ -14,9 +14,12 @@ def _set_lines(spark: SparkSession, root: str) -> DataFrame:
     return landing.load_table(spark, root, landing.SETS)
 
 
-def read_set_records(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed set records, one row per line: ``line_id, rid, tokens, n``."""
-    return landing.read_set_records(_set_lines(spark, root))
+def read_set_records(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Parsed set records, one row per line: ``line_id, rid, tokens, n``. Rejected lines are
+    written, with their reason, to the parquet folder ``quarantine``."""
+    raw = _set_lines(spark, root)
+    landing.set_line_rejects(raw).write.parquet(quarantine or scratch_path(spark, "set-line-rejects"))
+    return landing.read_set_records(raw)
 
 
 def set_line_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -24,13 +27,24 @@ def set_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     return landing.set_line_rejects(_set_lines(spark, root))
 
 
-def current_set_records(spark: SparkSession, root: str) -> DataFrame:
-    """Latest delivered version of every record: ``rid, tokens, n, line_id``.
+def _versions(spark: SparkSession, root: str) -> DataFrame:
+    parsed = landing.parse_set_lines(_set_lines(spark, root)).where(F.col("reason").isNull())
+    return records.current_records(parsed)
+
 
-    The latest-version choice is a max aggregate, so duplicate deliveries need no separate pass.
+def current_set_records(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Latest delivered version of every record, kept as a table merged by ``rid``:
+    ``rid, tokens, n, line_id``.
+
+    The landed lines are merged into the records table at ``table`` (a fresh folder by default):
+    the newest version per ``rid`` wins, and merging the same lines again, or in other batches,
+    leaves the same table. The latest-version choice is a max aggregate, so duplicate deliveries
+    need no separate pass.
     """
     parsed = landing.parse_set_lines(_set_lines(spark, root)).where(F.col("reason").isNull())
-    return records.current_records(parsed)
+    incoming = parsed.select("rid", "tokens", "n", "line_id", "landed_at", "path", "line_no")
+    merged = records.merge_into(spark, table or scratch_path(spark, "set-records"), incoming)
+    return merged.select("rid", "tokens", "n", "line_id")
 
 
 def set_record_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +54,7 @@ def set_record_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
-    return current_set_records(spark, root).select("rid", "tokens", "n")
+    return _versions(spark, root).select("rid", "tokens", "n")
 
 
 def token_frequency(spark: SparkSession, root: str) -> DataFrame:
