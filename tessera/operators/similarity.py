@@ -206,39 +206,62 @@ def verify_jaccard(pairs: DataFrame, records: DataFrame, t: float | str | Decima
     )
 
 
-def _join(ordered: DataFrame, t: Decimal, with_sizes: bool) -> DataFrame:
-    """Prefix-filtered self-join of ordered records with the pairs scored inside the join.
+# Records with at most this many tokens carry their tokens through the prefix join and are scored
+# where candidates are produced; larger records are scored after the candidates are de-duplicated.
+INLINE_TOKENS = 64
 
-    Each prefix row carries its record's tokens, so a candidate is scored where it is produced
-    (size, positional and exact Jaccard tests in one stage) and only qualifying pairs are
-    shuffled, once, to remove pairs found through several shared prefix tokens. The alternative,
-    shuffling every candidate twice to fetch both token lists, costs far more whenever
-    candidates outnumber records, which is the usual case for frequent tokens.
-    """
-    prefixes = (
-        ordered.where(F.col("n") >= 1)
-        .select(
-            "rid",
-            F.col("n").cast("int").alias("n"),
-            "tokens",
-            F.posexplode(F.slice("tokens", 1, prefix_length("n", t))).alias("pos", "token"),
-        )
+
+def _prefix_rows(ordered: DataFrame, t: Decimal, carry_tokens: bool) -> DataFrame:
+    cols = ["rid", F.col("n").cast("int").alias("n")] + (["tokens"] if carry_tokens else [])
+    return (
+        ordered.select(*cols, F.posexplode(F.slice("tokens", 1, prefix_length("n", t))).alias("pos", "token"))
         .withColumn("pos", F.col("pos") + 1)
     )
-    condition = size_filter(F.col("n1"), F.col("n2"), t) & positional_filter(
+
+
+def _filters(t: Decimal) -> Column:
+    return size_filter(F.col("n1"), F.col("n2"), t) & positional_filter(
         F.col("pos1"), F.col("n1"), F.col("pos2"), F.col("n2"), t
     )
-    pairs = skew.self_pairs(
-        prefixes, key="token", id_col="rid", keep=("n", "pos", "tokens"), condition=condition
+
+
+def _join(ordered: DataFrame, t: Decimal, with_sizes: bool) -> DataFrame:
+    """Prefix-filtered self-join of ordered records, in two parts by record size.
+
+    * Pairs of small records (at most :data:`INLINE_TOKENS` tokens): each prefix row carries its
+      record's tokens, so a candidate is scored where it is produced and only qualifying pairs
+      are shuffled, once. This wins when candidates far outnumber records (frequent tokens).
+    * Pairs with a large record: candidates carry ids only, are de-duplicated, and then fetch
+      both token lists by join; shipping a long record once per prefix token would cost more.
+      A small record can pair with a large one only if it has at least ``t * (INLINE_TOKENS + 1)``
+      tokens (size filter), so only those small records enter this part.
+    """
+    ordered = ordered.where(F.col("n") >= 1)
+    num, den = _ratio(t)
+    small = ordered.where(F.col("n") <= INLINE_TOKENS)
+    inline_pairs = skew.self_pairs(
+        _prefix_rows(small, t, True), key="token", id_col="rid", keep=("n", "pos", "tokens"), condition=_filters(t)
     )
-    scored = (
-        pairs.withColumn("o", F.size(F.array_intersect("tokens1", "tokens2")))
+    inline = (
+        inline_pairs.withColumn("o", F.size(F.array_intersect("tokens1", "tokens2")))
         .withColumn("u", F.col("n1") + F.col("n2") - F.col("o"))
         .where((F.col("o") > 0) & at_least(F.col("o"), F.col("u"), t))
         .select("rid1", "rid2", (F.col("o").cast("double") / F.col("u")).alias("sim"), "o", "u")
         .dropDuplicates(["rid1", "rid2"])
     )
-    return scored.select("rid1", "rid2", "sim", *(["o", "u"] if with_sizes else []))
+    # Small records that can still reach t with a large one: den * n >= num * (INLINE_TOKENS + 1).
+    mixed = ordered.where((F.col("n") > INLINE_TOKENS) | (den * F.col("n") >= num * F.lit(INLINE_TOKENS + 1)))
+    large_pairs = skew.self_pairs(
+        _prefix_rows(mixed, t, False),
+        key="token",
+        id_col="rid",
+        keep=("n", "pos"),
+        condition=_filters(t) & ((F.col("n1") > INLINE_TOKENS) | (F.col("n2") > INLINE_TOKENS)),
+    )
+    deferred = score_pairs(large_pairs.select("rid1", "rid2").distinct(), ordered)
+    deferred = deferred.where((F.col("o") > 0) & at_least(F.col("o"), F.col("u"), t))
+    both = inline.unionByName(deferred.select("rid1", "rid2", "sim", "o", "u"))
+    return both.select("rid1", "rid2", "sim", *(["o", "u"] if with_sizes else []))
 
 
 def jaccard_join_presorted(records: DataFrame, t: float | str | Decimal = 0.8, with_sizes: bool = False) -> DataFrame:

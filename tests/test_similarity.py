@@ -126,3 +126,20 @@ def test_minhash_returns_only_true_pairs(spark):
     assert set(got) <= set(exact)
     assert len(got) >= 0.95 * len(exact)
     assert all(got[p] == pytest.approx(exact[p]) for p in got)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    sets=st.lists(tokens, min_size=2, max_size=12),
+    t=st.sampled_from([0.0, 0.34, 0.5, 0.8, 1.0]),
+)
+def test_large_record_path_equals_brute_force(spark, sets, t):
+    rows = [(i * 7 + 2, toks) for i, toks in enumerate(sets)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    saved = similarity.INLINE_TOKENS
+    similarity.INLINE_TOKENS = 2
+    try:
+        got = as_dict(similarity.jaccard_join(df, t))
+    finally:
+        similarity.INLINE_TOKENS = saved
+    assert got == pytest.approx(brute(rows, t))
