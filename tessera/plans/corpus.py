@@ -107,7 +107,7 @@ def exact_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     return text.exact_duplicate_sets(_lines(spark, root))
 
 
-# Reference SQL (DuckDB dialect) stating what the corpus queries return, over the landing table
+# Oracle SQL (DuckDB dialect) stating what the corpus queries return, over the landing table
 # registered as the view ``corpus_lines``. RE2's \s lacks vertical tab, so the term pattern
 # names it (\x0B) explicitly.
 CORPUS_LINES_SQL = "SELECT DISTINCT line_id, path, written_at, text FROM corpus_lines WHERE text IS NOT NULL"

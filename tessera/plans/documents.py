@@ -31,7 +31,7 @@ def documents_avg_word_length(spark: SparkSession, root: str) -> DataFrame:
     return text.avg_word_length(_docs(spark, root))
 
 
-# Reference SQL (DuckDB dialect) over the view ``documents``.
+# Oracle SQL (DuckDB dialect) over the view ``documents``.
 _DOCUMENT_TERMS_SQL = r"""
 SELECT DISTINCT doc_id, piece AS term FROM (
   SELECT doc_id, unnest(regexp_split_to_array(lower(replace(text, chr(304), 'i' || chr(775))),

@@ -127,7 +127,7 @@ def part_order_reverse_adjacency(spark: SparkSession, root: str) -> DataFrame:
     return graph.reverse_adjacency(links).select("node", "sources")
 
 
-# Reference SQL (DuckDB dialect) over the views ``link_lines``, ``weighted_link_lines`` and
+# Oracle SQL (DuckDB dialect) over the views ``link_lines``, ``weighted_link_lines`` and
 # ``lineitem``.
 EDGE_LINES_SQL = r"""
 SELECT DISTINCT line_id, path, line_no, line,

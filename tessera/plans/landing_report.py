@@ -40,7 +40,7 @@ SELECT '{table}' AS table_name, path, count(*) AS rows, count(DISTINCT line_id)
 FROM {table} GROUP BY path"""
 
 
-# Reference SQL (DuckDB dialect) over the four landing views; validity as the readers define it.
+# Oracle SQL (DuckDB dialect) over the four landing views; validity as the readers define it.
 LANDING_FILE_REPORT_SQL = " UNION ALL ".join(
     [
         _report_sql("corpus_lines", "SELECT line_id FROM corpus_lines WHERE text IS NOT NULL"),

@@ -129,7 +129,7 @@ def top_similar_per_record(spark: SparkSession, root: str, t: float = 0.5, k: in
     return similarity.top_similar(similarity.jaccard_join(_current(spark, root), t), k)
 
 
-# Reference SQL (DuckDB dialect) over the view ``set_lines``: parsing, versions, and brute-force
+# Oracle SQL (DuckDB dialect) over the view ``set_lines``: parsing, versions, and brute-force
 # joins that share no prefix logic with the operators.
 SET_RECORD_LINES_SQL = r"""
 SELECT line_id, path, line_no, landed_at, rid, tokens, len(tokens)::INTEGER AS n FROM (

@@ -73,7 +73,7 @@ def test_restart_gives_the_uninterrupted_result(spark, tmp_path):
     assert result(final) == result(paths.shortest_paths(edges, 0))
 
 
-def reference_paths(edges, source):
+def dijkstra_paths(edges, source):
     """Dijkstra on (dist, hops, path) tuples; weights are non-negative here."""
     adj = {}
     nodes = set()
@@ -101,7 +101,7 @@ def test_random_graphs_against_dijkstra(spark, seed):
     rng = random.Random(seed)
     edges = [(rng.randrange(12), rng.randrange(12), rng.choice([0.0, 0.25, 1.0, 2.0, 3.5])) for _ in range(40)]
     got = result(paths.shortest_paths(spark.createDataFrame(edges, WSCHEMA), 0))
-    assert got == reference_paths(edges, 0)
+    assert got == dijkstra_paths(edges, 0)
 
 
 def test_hop_distances(spark):
