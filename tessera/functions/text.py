@@ -46,3 +46,24 @@ def distinct_terms(text: Column | str) -> Column:
     """Distinct terms of ``text``, first appearance order. Removing repeats inside the row
     avoids a distinct shuffle later."""
     return F.array_distinct(terms(text))
+
+
+# Unfiltered pieces, for callers that explode first and keep pieces with an ordinary filter:
+# that filter stays in generated code, where an array filter with a lambda is interpreted.
+
+
+def word_pieces(text: Column | str) -> Column:
+    """All pieces of ``text`` split by the word delimiters (kept and not kept)."""
+    return F.split(F.lower(F.col(text) if isinstance(text, str) else text), WORD_DELIMITERS, -1)
+
+
+def term_pieces(text: Column | str) -> Column:
+    """Distinct pieces of ``text`` split by the term delimiters (kept and not kept)."""
+    return F.array_distinct(
+        F.split(F.lower(F.col(text) if isinstance(text, str) else text), TERM_DELIMITERS, -1)
+    )
+
+
+def kept(piece: Column | str) -> Column:
+    """Whether an exploded piece is a word or term (starts with ``a`` to ``z``)."""
+    return (F.col(piece) if isinstance(piece, str) else piece).rlike(KEEP_PATTERN)

@@ -27,12 +27,13 @@ def tokenize(docs: DataFrame, id_col: str = "line_id", text_col: str = "text") -
 
 def distinct_terms(docs: DataFrame, id_col: str = "line_id", text_col: str = "text", *keep: str) -> DataFrame:
     """One row per document and distinct term: ``id, [keep...], term``. No shuffle."""
-    return docs.select(id_col, *keep, F.explode(tok.distinct_terms(text_col)).alias("term"))
+    pieces = docs.select(id_col, *keep, F.explode(tok.term_pieces(text_col)).alias("term"))
+    return pieces.where(tok.kept("term"))
 
 
 def word_length_totals(docs: DataFrame, by: tuple[str, ...] = (), text_col: str = "text") -> DataFrame:
     """Per ``by`` and initial letter: total code-point length ``total`` and count ``words``."""
-    occurrences = docs.select(*by, F.explode(tok.words(text_col)).alias("token"))
+    occurrences = docs.select(*by, F.explode(tok.word_pieces(text_col)).alias("token")).where(tok.kept("token"))
     return occurrences.groupBy(*by, F.substring("token", 1, 1).alias("initial")).agg(
         F.sum(F.length("token")).alias("total"), F.count(F.lit(1)).alias("words")
     )
@@ -54,7 +55,7 @@ def avg_word_length_by(docs: DataFrame, by: str, text_col: str = "text") -> Data
 
 def word_occurrence_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Occurrences of each word (word tokenizer): ``word, occurrences``."""
-    occurrences = docs.select(F.explode(tok.words(text_col)).alias("word"))
+    occurrences = docs.select(F.explode(tok.word_pieces(text_col)).alias("word")).where(tok.kept("word"))
     return occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
@@ -63,13 +64,13 @@ def document_frequency(docs: DataFrame, id_col: str = "line_id", text_col: str =
 
     Terms are made distinct inside each row, so counting rows per term counts documents.
     """
-    per_doc = docs.select(F.explode(tok.distinct_terms(text_col)).alias("term"))
+    per_doc = docs.select(F.explode(tok.term_pieces(text_col)).alias("term")).where(tok.kept("term"))
     return per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
 
 
 def document_frequency_by(docs: DataFrame, by: str, text_col: str = "text") -> DataFrame:
     """Documents containing each term, per ``by`` value: ``by, term, doc_freq``."""
-    per_doc = docs.select(by, F.explode(tok.distinct_terms(text_col)).alias("term"))
+    per_doc = docs.select(by, F.explode(tok.term_pieces(text_col)).alias("term")).where(tok.kept("term"))
     return per_doc.groupBy(by, "term").agg(F.count(F.lit(1)).alias("doc_freq"))
 
 
