@@ -64,3 +64,34 @@ def test_missing_input_fails(spark, tmp_path):
     with pytest.raises(Exception):
         jobs.word_length_job(spark, str(tmp_path / "absent.parquet"), str(tmp_path / "avg"))
     assert not os.path.exists(tmp_path / "avg")
+
+
+def test_shortest_path_job_fails_without_output(spark, tmp_path):
+    import pytest
+
+    from tessera.operators.paths import SearchDidNotConverge
+
+    schema = "line_id long, path string, line_no long, line string, written_at timestamp, landed_at timestamp"
+    # A made-up graph with a reachable negative cycle: 1 -> 2 -> 1 sums to -2.
+    lines = ["e1 0 1 1", "e2 1 2 -3", "e3 2 1 1"]
+    rows = [(i + 1, "f", i + 1, line, T0, T0) for i, line in enumerate(lines)]
+    src = str(tmp_path / "weighted.parquet")
+    spark.createDataFrame(rows, schema).write.parquet(src)
+    out = tmp_path / "paths"
+    with pytest.raises(SearchDidNotConverge):
+        jobs.shortest_path_job(spark, src, str(out), source=0, max_iter=5)
+    assert not out.exists()
+
+
+def test_shortest_path_job_resumes(spark, tmp_path):
+    schema = "line_id long, path string, line_no long, line string, written_at timestamp, landed_at timestamp"
+    lines = ["a 0 1 2", "b 1 2 2", "c 0 2 5", "d 2 3 0.5"]
+    rows = [(i + 1, "f", i + 1, line, T0, T0) for i, line in enumerate(lines)]
+    src = str(tmp_path / "weighted.parquet")
+    spark.createDataFrame(rows, schema).write.parquet(src)
+    jobs.shortest_path_job(spark, src, str(tmp_path / "once"), state_dir=str(tmp_path / "state"))
+    flat = [line for part in lines_of(str(tmp_path / "once")) for line in part]
+    assert flat == ["0\t0.0\t0", "1\t2.0\t0->1", "2\t4.0\t0->1->2", "3\t4.5\t0->1->2->3"]
+    # Running again over the same state folder resumes from the finished run.
+    jobs.shortest_path_job(spark, src, str(tmp_path / "again"), state_dir=str(tmp_path / "state"))
+    assert [line for part in lines_of(str(tmp_path / "again")) for line in part] == flat
