@@ -1,10 +1,11 @@
 """Connected components of an undirected graph given as an edge list.
 
-Min-label propagation with pointer jumping: every vertex starts with the least id among itself
-and its neighbours; each round it takes the least label among its neighbours' labels and the
-label of its own label. Labels only fall and always name a vertex of the same component, so the
-fixpoint labels each component with its least id. Rounds grow with the logarithm of the
-component diameter rather than the diameter itself. Each round is checkpointed to cut lineage.
+Alternating large-star and small-star steps: each step re-links the neighbours of a vertex to the
+least vertex among them, so the edges turn step by step into one star per component around its
+least vertex. Neither step joins two components or parts one, and the edges stop changing exactly
+when every component is such a star, so the loop needs no limit. Rounds grow with the logarithm of
+the graph's size, whatever the order of ids along a chain. Each round is checkpointed to cut
+lineage; only a row count and a checksum of the edges reach Spark's driver.
 """
 
 from __future__ import annotations
@@ -13,44 +14,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_iter: int = 100) -> DataFrame:
-    """``vertex, component`` (least vertex id of its component) for every vertex in ``links``."""
-    edges = (
-        links.select(F.col(a).alias("src"), F.col(b).alias("dst"))
-        .unionByName(links.select(F.col(b).alias("src"), F.col(a).alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint()
-    )
-    vertices = links.select(F.col(a).alias("vertex")).unionByName(links.select(F.col(b).alias("vertex")))
-    labels = (
-        vertices.join(edges, vertices.vertex == edges.src, "left")
-        .groupBy("vertex")
-        .agg(F.least(F.col("vertex"), F.coalesce(F.min("dst"), F.col("vertex"))).alias("label"))
-        .checkpoint()
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every greater neighbour of a vertex to the least vertex around it."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a vertex and its lesser neighbours to the least of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``vertex, component`` (least vertex id of its component) for every vertex in ``links``.
+
+    Repeated links and links of a vertex to itself are allowed; a link with a null end is ignored.
+    """
+    ends = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL").distinct()
+    ends = ends.checkpoint()
+    edges = ends.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    seen = None
+    while True:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v").cast("long"))).first()
+        if state == seen:
+            break
+        seen = state
+    vertices = ends.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
+    return vertices.join(edges, vertices.vertex == edges.u, "left").select(
+        "vertex", F.coalesce("v", "vertex").alias("component")
     )
-    for _ in range(max_iter):
-        from_neighbours = (
-            edges.join(labels, edges.src == labels.vertex)
-            .groupBy(F.col("dst").alias("vertex"))
-            .agg(F.min("label").alias("nlabel"))
-        )
-        hop = labels.select(F.col("vertex").alias("target"), F.col("label").alias("jlabel"))
-        step = (
-            labels.join(from_neighbours, "vertex", "left")
-            .join(hop, F.col("label") == F.col("target"), "left")
-            .select(
-                "vertex",
-                F.least("label", F.coalesce("nlabel", "label"), F.coalesce("jlabel", "label")).alias("new"),
-                "label",
-            )
-        )
-        step = step.checkpoint()
-        changed = not step.where(F.col("new") < F.col("label")).isEmpty()
-        labels = step.select("vertex", F.col("new").alias("label"))
-        if not changed:
-            return labels.select("vertex", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_iter} rounds")
 
 
 def component_groups(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
