@@ -6,7 +6,7 @@ word edges can be found on UTF-8 bytes. ``A``-``Z`` are lower-cased; other lette
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -109,8 +109,11 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
         row = stop
 
 
-def scan(texts: pa.Array, word_bytes: np.ndarray = ALNUM) -> Words:
-    """Find the words of every text; ``word_bytes`` says which lower-cased bytes belong to one."""
+def scan(texts: pa.Array, word_bytes: np.ndarray = ALNUM, parted: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
+    """Find the words of every text; ``word_bytes`` says which lower-cased bytes belong to one.
+
+    ``parted`` may name further places between bytes of a word where the next word begins.
+    """
     data, offsets = text_buffer(texts)
     data = LOWER[data]
     inside = np.zeros(len(data) + 2, bool)
@@ -118,6 +121,8 @@ def scan(texts: pa.Array, word_bytes: np.ndarray = ALNUM) -> Words:
     # A word may not run on from one text into the next, though their bytes are adjacent.
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
+    if parted and len(data):
+        cut[1:-1] |= parted(data)
     here, before = inside[1:], inside[:-1]
     start = np.flatnonzero(here & (~before | cut))
     end = np.flatnonzero(before & (~here | cut))
