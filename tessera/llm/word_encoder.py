@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tessera.llm.word_scan import scan
+from tessera.llm.word_scan import WordMemo, scan
 
 REMEMBERED = 3_000_000  # words kept between batches, about 50 bytes each
 
@@ -51,45 +51,32 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)
-        self.start = self.size = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.ids, self.memo = np.zeros(0, np.uint32), WordMemo(self._learn)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids, number of ids of each text)"""
         found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
         return np.fromiter(itertools.chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(first place in ``ids``, number of ids) of each word."""
         ids, size = self._encode(words)
         start = len(self.ids) + np.cumsum(size) - size
-        place = np.searchsorted(self.known, hashes)
-        self.known, self.start, self.size = (
-            np.insert(old, place, new) for old, new in ((self.known, hashes), (self.start, start), (self.size, size))
-        )
         self.ids = np.concatenate([self.ids, ids])
+        return start, size
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, one after the other; n + 1 offsets). Null texts are empty."""
-        if len(self.known) > REMEMBERED:
-            self._forget()
         special = np.flatnonzero(np.asarray(pc.match_substring(texts, "<|").fill_null(False)))
         if len(special):
             return self._with_special(texts, special)
+        if len(self.memo.known) > REMEMBERED:
+            self._forget()
         words = scan(texts, _PARTS, _between_letters_and_signs)
-        distinct, first, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        place = np.searchsorted(self.known, distinct)
-        new = np.ones(len(distinct), bool)
-        within = place < len(self.known)
-        new[within] = self.known[place[within]] != distinct[within]
-        if new.any():
-            spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist(), strict=True)
-            data = words.data.tobytes()
-            self._learn(distinct[new], [data[a:b].decode() for a, b in spans])
-            place = np.searchsorted(self.known, distinct)
-        at = place[inverse]
-        total = np.concatenate([[0], np.cumsum(self.size[at])])
-        return self.ids[ranges(self.start[at], self.size[at])], total[words.first]
+        at = self.memo.places(words)
+        start, size = (values[at] for values in self.memo.values)
+        total = np.concatenate([[0], np.cumsum(size)])
+        return self.ids[ranges(start, size)], total[words.first]
 
     def _with_special(self, texts: pa.Array, special: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode the rows ``special`` one by one and the others as usual."""

@@ -109,13 +109,19 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
         row = stop
 
 
-def scan(texts: pa.Array, word_bytes: np.ndarray = ALNUM, parted: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
-    """Find the words of every text; ``word_bytes`` says which lower-cased bytes belong to one.
-
-    ``parted`` may name further places between bytes of a word where the next word begins.
+def scan(
+    texts: pa.Array,
+    word_bytes: np.ndarray = ALNUM,
+    parted: Callable[[np.ndarray], np.ndarray] | None = None,
+    fold: bool = True,
+) -> Words:
+    """Find the words of every text; ``word_bytes`` says which bytes belong to one.
+
+    ``parted`` may name further places between bytes of a word where the next word begins. Without
+    ``fold``, letters keep their case.
     """
     data, offsets = text_buffer(texts)
-    data = LOWER[data]
+    data = LOWER[data] if fold else data
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = word_bytes[data]
     # A word may not run on from one text into the next, though their bytes are adjacent.
@@ -145,3 +151,29 @@ def filled(schema: pa.Schema, **columns) -> pa.RecordBatch:
     arrays = {name: pa.array(values, schema.field(name).type) if not isinstance(values, pa.Array) else values for name, values in columns.items()}
     n = len(next(iter(arrays.values())))
     return pa.RecordBatch.from_arrays([arrays.get(f.name, None) if f.name in arrays else pa.nulls(n, f.type) for f in schema], schema=schema)
+
+
+class WordMemo:
+    """What has been worked out for words, found again by their hashes.
+
+    ``values`` are arrays with an entry for each known word. A word takes 8 bytes and its values.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], tuple[np.ndarray, ...]]):
+        self.learn, self.known, self.values = learn, np.zeros(0, np.uint64), ()
+
+    def places(self, words: Words) -> np.ndarray:
+        """Each word's place in ``values``; ``learn`` is called once with the words not known yet."""
+        distinct, first, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        place = np.searchsorted(self.known, distinct)
+        new = np.ones(len(distinct), bool)
+        within = place < len(self.known)
+        new[within] = self.known[place[within]] != distinct[within]
+        if new.any() or not self.values:
+            spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist(), strict=True)
+            data = words.data.tobytes()
+            found = self.learn([data[a:b].decode() for a, b in spans])
+            self.values = tuple(np.insert(old, place[new], f) for old, f in zip(self.values or [f[:0] for f in found], found, strict=True))
+            self.known = np.insert(self.known, place[new], distinct[new])
+            place = np.searchsorted(self.known, distinct)
+        return place[inverse]
