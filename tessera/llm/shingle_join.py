@@ -84,6 +84,7 @@ def may_link(a: np.ndarray, n_a: int, b: np.ndarray, n_b: int, percent: int) ->
 FACTS = pa.schema(
     [
         ("doc_id", pa.int64()),
+        ("text_key", pa.int64()),
         ("set_id", pa.int64()),
         ("n", pa.int64()),
         ("bits", pa.binary()),
@@ -114,14 +115,14 @@ def _facts(docs: DataFrame, k: int) -> DataFrame:
                     if new:
                         pending[set_id] = found
                         held += len(found)
-                yield filled(FACTS, doc_id=part.column("doc_id"), set_id=ids, n=sizes, bits=maps)
+                yield filled(FACTS, doc_id=part.column("doc_id"), text_key=part.column("text_key"), set_id=ids, n=sizes, bits=maps)
                 if held > COUNTED_AT_ONCE:
                     yield counted([*pending.values()])
                     pending, held = {}, 0
         if pending:
             yield counted([*pending.values()])
 
-    return docs.mapInArrow(run, "doc_id long, set_id long, n long, bits binary, token long, df long")
+    return docs.mapInArrow(run, "doc_id long, text_key long, set_id long, n long, bits binary, token long, df long")
 
 
 PREFIXES = pa.schema([("token", pa.int64()), ("block", pa.int64()), ("set_id", pa.int64()), ("n", pa.int64()), ("reach", pa.int64())])
@@ -241,19 +242,19 @@ def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, k: int, percent:
 def near_duplicate_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
-    """``doc_id, set_id, n_shingles, component_id``: one row per row of ``docs``.
+    """``doc_id, text_key, group_id, n_shingles, component_id``: one row per row of ``docs``.
 
-    ``component_id`` is the least ``doc_id`` that links lead to, the document itself included.
+    ``text_key`` is ``xxhash64(text)``. Linked documents have the same ``group_id``; ``component_id`` is the least ``doc_id`` that links lead to, the document itself included.
     Words are set off by ASCII white space; ``A``-``Z`` count as lower case. A text of fewer than
     ``k`` words is one shingle. Texts that are null, empty or blank have no shingle and a null
-    ``set_id``; they are linked with nothing. Rows that repeat a ``doc_id`` are documents of their
+    ``group_id``; they are linked with nothing. Rows that repeat a ``doc_id`` are documents of their
     own. A null ``doc_id`` stays null and is never the least one unless the component has no other.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be over 0 and at most 100")
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     facts = _facts(docs, k).checkpoint()
-    rows = facts.where("n IS NOT NULL").select("doc_id", "set_id", "n")
+    rows = facts.where("n IS NOT NULL").select("doc_id", "text_key", "set_id", "n")
     sets = facts.where("set_id IS NOT NULL").groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id"), F.max("bits").alias("bits"))
 
     counts = facts.where("token IS NOT NULL").groupBy("token").agg(F.sum("df").alias("df"))
@@ -312,12 +313,30 @@ def near_duplicate_groups(
     merged = connected_components(links.unionByName(more)).select(F.col("vertex").alias("set_id"), F.col("component").alias("group"))
     placed = sets.select("set_id", "doc_id").join(merged, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     least = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    component = placed.select("set_id", "group").join(least, "group").select("set_id", "component_id")
+    component = placed.select("set_id", "group").join(least, "group").select("set_id", F.col("group").alias("group_id"), "component_id")
     return rows.join(component, "set_id", "left").select(
-        "doc_id", "set_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_key", "group_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: that with the least ``doc_id``.
+
+    Texts without words all stay. Of rows that are repeated exactly, one stays.
+    """
+    groups = near_duplicate_groups(docs, doc_id, text, percent=percent)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = groups.where("group_id IS NOT NULL").groupBy("group_id").agg(F.min(order).alias("first")).select("first.doc_id", "first.text_key")
+    wordless = groups.where("group_id IS NULL").select("doc_id", "text_key").distinct()
+    prefix = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in docs.columns))
+    own, key, alone = (f"{prefix}{name}" for name in ("id", "key", "alone"))
+    kept = first.withColumn(alone, F.lit(False)).unionByName(wordless.withColumn(alone, F.lit(True)))
+    kept = kept.select(F.col("doc_id").alias(own), F.col("text_key").alias(key), alone)
+    same = docs[doc_id].cast("long").eqNullSafe(kept[own]) & (F.xxhash64(docs[text]) == kept[key])
+    rows = docs.join(kept, same).withColumn(alone, F.when(F.col(alone), F.monotonically_increasing_id()))
+    return rows.dropDuplicates([own, key, alone]).select(docs.columns)
+
+
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document."""
-    return near_duplicate_groups(spark.read.parquet(f"{root}/documents.parquet")).drop("set_id")
+    return near_duplicate_groups(spark.read.parquet(f"{root}/documents.parquet")).select("doc_id", "n_shingles", "component_id")

@@ -229,6 +229,20 @@ def toxicity_scores(docs: DataFrame, network: Network) -> DataFrame:
     return kept.mapInArrow(run, StructType([*kept.schema, StructField("toxicity", DoubleType())]))
 
 
+def drop_toxic(docs: DataFrame, network: Network, threshold: float = 0.5) -> DataFrame:
+    """``docs`` without those whose ``text`` scores ``threshold`` or more. Texts without words stay."""
+    sent, place = docs.sparkSession.sparkContext.broadcast(network), docs.columns.index("text")
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                inputs, first = word_inputs(part.column(place))
+                clean = (sent.value.scores(inputs, first) < threshold) | (np.diff(first) == 0)
+                yield part.filter(pa.array(clean))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id"):
     """True for the fifth of the documents whose labels are kept for testing."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))

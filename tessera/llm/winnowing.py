@@ -198,6 +198,12 @@ def contamination(docs: DataFrame, items: DataFrame, span: int = SPAN, percent:
     )
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, span: int = SPAN, percent: int = PERCENT) -> DataFrame:
+    """``docs`` without the documents that :func:`contamination` finds contaminated."""
+    found = contamination(docs, items, span, percent).where("contaminated").select("key").distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == found["key"], "left_anti")
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Contamination of every document by the benchmark: ``doc_id, n_words, n_hit, n_items,
     items_sha256`` (of the comma-joined item ids) ``, contaminated``."""
