@@ -19,12 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
+_ATTRIBUTES = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+"
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<(script|style|noscript|textarea|title|iframe)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
-    rf"|<(template|select|svg|object|button)\b{_ATTRIBUTES}>.*?</\2\s*>"
-    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>"
+    rf"|<(/?)([a-z][^\s/<>]*)({_ATTRIBUTES})>"
     r"|<[!?/][^>]*>",
     re.I | re.S,
 )
@@ -36,7 +35,9 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SIBLINGS = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 CONTENT, BOILERPLATE, COMMENTS = 1, 2, 4
-ELEMENTS = {"article": CONTENT, "main": CONTENT, "nav": BOILERPLATE, "footer": BOILERPLATE, "aside": BOILERPLATE, "form": BOILERPLATE, "header": BOILERPLATE, "menu": BOILERPLATE, "dialog": BOILERPLATE}
+ELEMENTS = dict.fromkeys(("article", "main"), CONTENT) | dict.fromkeys(
+    "nav footer aside form header menu dialog template select svg object button".split(), BOILERPLATE
+)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 BOILERPLATE_NAME = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|complementary|contentinfo|cookies?|consent|copyright|disclaimer|footer|header|login|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?![a-z])"
@@ -93,9 +94,9 @@ def blocks(html: str) -> list[Block]:
             parts.append(html[at : m.start()])
             linked += in_link * (m.start() - at)
         at = m.end()
-        if not m[4]:
+        if not m[3]:
             continue
-        tag, ends = m[4].lower(), bool(m[3])
+        tag, ends = m[3].lower(), bool(m[2])
         if tag in INLINE:
             if tag == "a":
                 in_link = not ends
@@ -115,7 +116,7 @@ def blocks(html: str) -> list[Block]:
             number += 1
             heading = tag in HEADINGS
             # Paragraphs and items lie side by side in the element around them.
-            stack.append((tag, _place(tag, m[5], stack[-1][1]), stack[-1][2] if heading or tag in SIBLINGS else number))
+            stack.append((tag, _place(tag, m[4], stack[-1][1]), stack[-1][2] if heading or tag in SIBLINGS else number))
     parts.append(html[at:])
     close()
     return found

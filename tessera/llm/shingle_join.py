@@ -22,7 +22,7 @@ Sets, shingles and words are known by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -168,75 +168,74 @@ def _prefixes(docs: DataFrame, common: np.ndarray, df: np.ndarray, k: int, perce
     return docs.mapInArrow(run, "token long, block long, set_id long, n long, reach long")
 
 
-def _open_groups(queries: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of a query set and a member set that the bit maps do not rule out.
+def overlap_enough(a: np.ndarray, n_a: int, b: np.ndarray, n_b: int, percent: int) -> bool:
+    """Whether two arrays of distinct shingles are linked."""
+    if 100 * min(n_a, n_b) < percent * max(n_a, n_b):
+        return False
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (n_a + n_b - common)
 
-    ``queries`` and ``members`` have ``group, block, set_id, n, bits``. A task holds the members of
-    one block at a time and lets the block's queries pass by.
+
+def _open_groups(queries: DataFrame, members: DataFrame, test: Callable[..., bool], kind: type, percent: int) -> DataFrame:
+    """``set_id, group, block, other``: queries with the first member of a group's block that passes ``test``.
+
+    ``queries`` and ``members`` have ``group, block, set_id, n, data``. A task holds the members of one
+    block at a time and lets the block's queries pass by. The members of a group are connected, so
+    one of them is enough.
     """
 
     def run(batches):
         key, held = None, []
         for batch in batches:
-            a, b = [], []
-            for group, block, query, set_id, n, bits in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            rows = []
+            for group, block, query, set_id, n, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if key != (group, block):
                     key, held = (group, block), []
-                bits = np.frombuffer(bits, np.uint8)
+                data = np.frombuffer(data, kind)
                 if not query:
-                    held.append((set_id, n, bits))
+                    held.append((set_id, n, data))
                     continue
-                for other, m, other_bits in held:
-                    if other != set_id and may_link(bits, n, other_bits, m, percent):
-                        a.append(set_id)
-                        b.append(other)
-            if a:
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    columns = ["group", "block", "query", "set_id", "n", "bits"]
+                other = next((o for o, m, x in held if o != set_id and test(data, n, x, m, percent)), None)
+                if other is not None:
+                    rows.append((set_id, group, block, other))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], ["set_id", "group", "block", "other"])
+
+    columns = ["group", "block", "query", "set_id", "n", "data"]
     return (
         members.withColumn("query", F.lit(0))
         .select(columns)
         .unionByName(queries.withColumn("query", F.lit(1)).select(columns))
         .repartition("group", "block")
         .sortWithinPartitions("group", "block", "query")
-        .mapInArrow(run, "a long, b long")
-        .distinct()
+        .mapInArrow(run, "set_id long, group long, block long, other long")
     )
 
 
-def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
-    """The ``pairs`` of sets whose shingles really overlap enough."""
-    pairs = pairs.checkpoint()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+def _linked(docs: DataFrame, sets: DataFrame, queries: DataFrame, members: DataFrame, k: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between ``queries`` and ``members`` (``group, block, set_id``): one at least for each
+    query and group that have any. Bit maps narrow the queries down, then shingles decide."""
+    maps = sets.select("set_id", "n", F.col("bits").alias("data"))
+    near = _open_groups(queries.join(maps, "set_id"), members.join(maps, "set_id"), may_link, np.uint8, percent)
+    near = near.select("set_id", "group", "block").checkpoint()
+    opened = members.join(near.select("group", "block").distinct(), ["group", "block"]).select("set_id", "group", "block").checkpoint()
+    ends = near.select("set_id").unionByName(opened.select("set_id")).distinct().checkpoint()
     wanted = bit_filter.build(ends.join(sets, "set_id"), "doc_id")
 
     def arrays(batches):
         for batch in batches:
             batch = batch.filter(pa.array(bit_filter.may_hold(wanted, batch.column("doc_id"))))
             for part in slices(batch, "text"):
-                found = {i: s.tobytes() for i, s in shingle_sets(part.column("text"), k) if i is not None}
+                found = {i: s for i, s in shingle_sets(part.column("text"), k) if i is not None}
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([*found], pa.int64()), pa.array([*found.values()], pa.binary())], ["set_id", "shingles"]
+                    [pa.array([*found], pa.int64()), pa.array(map(len, found.values()), pa.int64()), pa.array([s.tobytes() for s in found.values()], pa.binary())],
+                    ["set_id", "n", "data"],
                 )
 
-    def overlap(batches):
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("sa").to_pylist(), batch.column("sb").to_pylist(), strict=True):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    shingles = docs.mapInArrow(arrays, "set_id long, shingles binary").join(ends, "set_id", "left_semi")
-    shingles = shingles.groupBy("set_id").agg(F.first("shingles").alias("s")).checkpoint()
-    return (
-        pairs.join(shingles.select(F.col("set_id").alias("a"), F.col("s").alias("sa")), "a")
-        .join(shingles.select(F.col("set_id").alias("b"), F.col("s").alias("sb")), "b")
-        .select("a", "b", "sa", "sb")
-        .mapInArrow(overlap, "a long, b long")
-    )
+    shingles = docs.mapInArrow(arrays, "set_id long, n long, data binary").join(ends, "set_id", "left_semi")
+    shingles = shingles.groupBy("set_id", "n").agg(F.first("data").alias("data")).checkpoint()
+    found = _open_groups(near.join(shingles, "set_id"), opened.join(shingles, "set_id"), overlap_enough, np.uint64, percent)
+    return found.select(F.col("set_id").alias("a"), F.col("other").alias("b"))
 
 
 def near_duplicate_groups(
@@ -248,12 +247,14 @@ def near_duplicate_groups(
     Words are set off by ASCII white space; ``A``-``Z`` count as lower case. A text of fewer than
     ``k`` words is one shingle. Texts that are null, empty or blank have no shingle and a null
     ``group_id``; they are linked with nothing. Rows that repeat a ``doc_id`` are documents of their
-    own. A null ``doc_id`` stays null and is never the least one unless the component has no other.
+    own. ``docs`` is read four times, so pass a stored table. A null ``doc_id`` stays null and is never the least one unless the component has no other.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be over 0 and at most 100")
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
-    facts = _facts(docs, k).checkpoint()
+    # Tasks of several partitions each meet more of the shingles that documents share.
+    tasks = max(3 * docs.sparkSession.sparkContext.defaultParallelism, docs.rdd.getNumPartitions() // 8)
+    facts = _facts(docs.coalesce(tasks), k).checkpoint()
     rows = facts.where("n IS NOT NULL").select("doc_id", "text_key", "set_id", "n")
     sets = facts.where("set_id IS NOT NULL").groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id"), F.max("bits").alias("bits"))
 
@@ -271,12 +272,9 @@ def near_duplicate_groups(
         .drop("last")
         .checkpoint()
     )
-    known = sets.select("set_id", "n", "bits")
-    first = shared.where("hub <> set_id").select("set_id", F.col("hub").alias("group")).distinct().withColumn("block", F.lit(0))
-    hubs = first.select("group", "block").distinct().join(known.withColumnRenamed("set_id", "group"), "group")
-    links = _linked(
-        docs, sets, _open_groups(first.join(known, "set_id"), hubs.withColumn("set_id", F.col("group")), percent), k, percent
-    ).checkpoint()
+    first = shared.where("hub <> set_id").select("set_id", F.col("hub").alias("group")).distinct().withColumn("block", F.lit(0)).checkpoint()
+    hubs = first.select("group", "block").distinct().withColumn("set_id", F.col("group"))
+    links = _linked(docs, sets, first, hubs, k, percent).checkpoint()
 
     # Groups so far, and the matrix of their shingles.
     groups = connected_components(links).select(F.col("vertex").alias("set_id"), F.col("component").alias("group"))
@@ -296,21 +294,14 @@ def near_duplicate_groups(
         .checkpoint()
     )
     opened = meeting.select("group").distinct()
-    members = (
-        opened.join(groups, "group", "left")
-        .withColumn("set_id", F.coalesce("set_id", "group"))
-        .join(known, "set_id")
-    )
+    members = opened.join(groups, "group", "left").withColumn("set_id", F.coalesce("set_id", "group"))
     blocks = members.groupBy("group").agg((1 + F.floor(F.count(F.lit(1)) / BLOCK)).cast("int").alias("blocks"))
-    members = members.join(blocks, "group").withColumn("block", F.pmod("set_id", "blocks").cast("int"))
-    queries = (
-        meeting.join(blocks, "group")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .join(known, "set_id")
-    )
-    more = _linked(docs, sets, _open_groups(queries, members, percent), k, percent)
+    members = members.join(blocks, "group").withColumn("block", F.pmod("set_id", "blocks").cast("int")).drop("blocks")
+    queries = meeting.join(blocks, "group").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    more = _linked(docs, sets, queries, members.checkpoint(), k, percent)
 
-    merged = connected_components(links.unionByName(more)).select(F.col("vertex").alias("set_id"), F.col("component").alias("group"))
+    stars = groups.select(F.col("set_id").alias("a"), F.col("group").alias("b"))
+    merged = connected_components(stars.unionByName(more)).select(F.col("vertex").alias("set_id"), F.col("component").alias("group"))
     placed = sets.select("set_id", "doc_id").join(merged, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     least = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     component = placed.select("set_id", "group").join(least, "group").select("set_id", F.col("group").alias("group_id"), "component_id")

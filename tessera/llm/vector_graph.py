@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.components import connected_components
+from tessera.operators.components import connected_components, least_labels
 
 COSINE = 0.95
 #: Vectors for each centre, the most centres, and the vectors that each is fitted on (those with the
@@ -148,18 +148,6 @@ def _adjacency(ids: np.ndarray, links: list[list[int]], width: int = 64) -> np.n
     return out
 
 
-def _least_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The least number that links lead to, for each of ``n``."""
-    label = np.arange(n)
-    while True:
-        old = label.copy()
-        np.minimum.at(label, a, label[b])
-        np.minimum.at(label, b, label[a])
-        label = label[label]
-        if (label == old).all():
-            return label
-
-
 BUILT = "src long, dst long"
 FOUND = "cls long, links long, root long"
 
@@ -188,7 +176,7 @@ def _search(cosine: float):
         counted = np.where(np.asarray(members.column("home")), np.asarray(members.column("n")), 0)[row] * (ids[row] != own[query])
         links = np.bincount(query, weights=counted, minlength=len(own)).astype(np.int64)
         every, place = np.unique(np.concatenate([own, ids]), return_inverse=True)
-        root = every[_least_labels(len(every), place[query], place[len(own) + row])]
+        root = every[least_labels(len(every), place[query], place[len(own) + row])]
         return pa.table({"cls": own, "links": links, "root": root[place[: len(own)]]})
 
     return run
