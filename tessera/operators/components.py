@@ -6,14 +6,42 @@ least vertex. Neither step joins two components or parts one, and the edges stop
 when every component is such a star, so the loop needs no limit. Rounds grow with the logarithm of
 the graph's size, whatever the order of ids along a chain. Each round is checkpointed to cut
 lineage; only a row count and a checksum of the edges reach Spark's driver.
+
+Before the first round, each task solves the part of the graph that it holds, so that most links are
+replaced by one per vertex and few rounds are left.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def least_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Of vertices ``0`` to ``n - 1`` and links ``a - b``, the least vertex that each is connected with."""
+    label = np.arange(n)
+    while True:
+        old = label.copy()
+        np.minimum.at(label, a, label[b])
+        np.minimum.at(label, b, label[a])
+        label = label[label]
+        if (label == old).all():
+            return label
+
+
+def _solve_parts(batches):
+    """One link for each vertex of a task's links, to the least that it is connected with there."""
+    held = [batch for batch in batches if batch.num_rows]
+    if held:
+        table = pa.Table.from_batches(held)
+        a, b = table.column("a").to_numpy(), table.column("b").to_numpy()
+        vertex, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+        root = vertex[least_labels(len(vertex), place[: len(a)], place[len(a) :])]
+        yield pa.RecordBatch.from_arrays([pa.array(vertex), pa.array(root)], ["a", "b"])
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every greater neighbour of a vertex to the least vertex around it."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -33,9 +61,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     Repeated links and links of a vertex to itself are allowed; a link with a null end is ignored.
     """
-    ends = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL").distinct()
-    ends = ends.checkpoint()
-    edges = ends.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    ends = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a IS NOT NULL AND b IS NOT NULL").checkpoint()
+    # Fewer and larger parts leave less to the rounds.
+    tasks = max(1, ends.rdd.getNumPartitions() // 8)
+    ends = ends.coalesce(tasks).mapInArrow(_solve_parts, "a long, b long").checkpoint()
+    edges = ends.where("a <> b").select(F.col("a").alias("u"), F.col("b").alias("v")).distinct()
     seen = None
     while True:
         edges = _small_star(_large_star(edges)).checkpoint()
@@ -43,7 +73,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         if state == seen:
             break
         seen = state
-    vertices = ends.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
+    vertices = ends.select(F.col("a").alias("vertex")).distinct()
     return vertices.join(edges, vertices.vertex == edges.u, "left").select(
         "vertex", F.coalesce("v", "vertex").alias("component")
     )
