@@ -19,7 +19,7 @@ from tessera.operators import similarity, skew
 
 def lsh_shape(t: float, miss: float = 0.001) -> tuple[int, int]:
     """``(bands, rows)`` so that a pair at similarity ``t`` is missed with probability <= ``miss``."""
-    rows = 5 if t >= 0.7 else 3 if t >= 0.5 else 2
+    rows = 5 if t >= 0.7 else 3 if t >= 0.5 else 2 if t >= 0.3 else 1
     hit = t**rows
     bands = math.ceil(math.log(miss) / math.log(1.0 - hit)) if hit < 1 else 1
     return bands, rows
@@ -37,13 +37,12 @@ def minhash_signatures(records: DataFrame, n_hashes: int) -> DataFrame:
 def minhash_jaccard_join(records: DataFrame, t: float = 0.8, miss: float = 0.001) -> DataFrame:
     """Pairs with Jaccard at least ``t`` found through MinHash bands: ``rid1, rid2, sim``.
 
-    Every returned pair is exact (scored on the full sets). Thresholds below 0.3 fall back to the
-    exact join, where banding would need too many bands.
+    Every returned pair is exact (scored on the full sets). ``t`` must be over 0.
     """
     t_dec = similarity.threshold(t)
     records = similarity.records_of(records).where(F.col("n") >= 1)
-    if float(t_dec) < 0.3:
-        return similarity.jaccard_join(records, t_dec)
+    if t_dec <= 0:
+        raise ValueError("t must be over 0; pairs without a common token can't be found by MinHash")
     bands, rows = lsh_shape(float(t_dec), miss)
     sigs = minhash_signatures(records, bands * rows)
     band_keys = sigs.select(

@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 from tessera.operators.ranking import top_k
 
 
-# Sketches with more cells than this are joined by a shuffle instead of a broadcast.
-BROADCAST_CELLS = 2_000_000
-
-
 def sketch_shape(total: int, max_error: float, delta: float) -> tuple[int, int]:
     """``(depth, width)`` of a count-min sketch over ``total`` items whose estimates exceed the
     true counts by at most ``max_error`` with probability ``1 - delta`` per item."""
@@ -49,12 +45,10 @@ def count_min_sketch(items: DataFrame, item: str, depth: int, width: int) -> Dat
 def estimate(keys: DataFrame, item: str, sketch: DataFrame, depth: int, width: int) -> DataFrame:
     """Count-min estimate for every row of ``keys`` (one per ``item``): ``item, est``.
 
-    The sketch has at most ``depth * width`` rows, known before the join; it is broadcast when
-    that bound is below :data:`BROADCAST_CELLS`, and joined by a shuffle otherwise.
+    Spark chooses how to join the sketch by its size.
     """
     probes = keys.select(item, _buckets(item, depth, width).alias("c")).select(item, "c.row", "c.bucket")
-    table = F.broadcast(sketch) if depth * width <= BROADCAST_CELLS else sketch
-    hits = probes.join(table, ["row", "bucket"], "left")
+    hits = probes.join(sketch, ["row", "bucket"], "left")
     return hits.groupBy(item).agg(F.min(F.coalesce("cnt", F.lit(0))).alias("est"))
 
 

@@ -69,7 +69,6 @@ def self_pairs(
     condition: Column | None = None,
     hot_keys: int = DEFAULT_HOT_KEYS,
     rows_per_block: int = 2_000,
-    max_blocks: int = 64,
 ) -> DataFrame:
     """All pairs of rows sharing ``key`` with ``id1 < id2``: ``key, <id>1, <id>2, <keep>1, <keep>2``.
 
@@ -87,9 +86,7 @@ def self_pairs(
         .where(F.col("_rows") > rows_per_block)
         .select(
             key,
-            F.least(F.lit(max_blocks), F.ceil(F.col("_rows") / F.lit(rows_per_block)))
-            .cast("int")
-            .alias("_blocks"),
+            F.ceil(F.col("_rows") / F.lit(rows_per_block)).cast("int").alias("_blocks"),
         )
     )
     tagged = rows.select(key, *cols).join(F.broadcast(hot), key, "left")
@@ -119,8 +116,3 @@ def self_pairs(
         (F.least("_b1", "_b2") == F.col("_lo")) & (F.greatest("_b1", "_b2") == F.col("_hi")) & cond
     )
     return joined.select(key, *[f"{c}1" for c in cols], *[f"{c}2" for c in cols])
-
-
-def as_struct_order(cols: Sequence[str]) -> Column:
-    """A struct of ``cols`` whose natural ordering is the lexicographic order of the columns."""
-    return F.struct(*[F.col(c) for c in cols])

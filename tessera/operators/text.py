@@ -53,10 +53,12 @@ def avg_word_length_by(docs: DataFrame, by: str, text_col: str = "text") -> Data
     )
 
 
-def word_occurrence_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Occurrences of each word (word tokenizer): ``word, occurrences``."""
-    occurrences = docs.select(F.explode(tok.word_pieces(text_col)).alias("word")).where(tok.kept("word"))
-    return occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+def word_occurrence_counts(docs: DataFrame, id_col: str = "line_id", text_col: str = "text") -> DataFrame:
+    """Occurrences of each word (word tokenizer) and the documents that hold it: ``token, occurrences,
+    lines``."""
+    words = docs.select(id_col, F.explode(tok.word_pieces(text_col)).alias("token")).where(tok.kept("token"))
+    per_line = words.groupBy(id_col, "token").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("token").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("lines"))
 
 
 def document_frequency(docs: DataFrame, id_col: str = "line_id", text_col: str = "text") -> DataFrame:
@@ -102,18 +104,12 @@ def term_index(docs: DataFrame, id_col: str = "line_id", text_col: str = "text")
 
 
 def vocabulary_size(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Distinct terms and documents with at least one term, as one row: ``terms, lines``.
-
-    Both counts come from one aggregate over a union of flags, so no join is needed.
-    """
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    per_term = document_frequency(docs, text_col=text_col).select(
-        one.alias("t"), zero.alias("l")
-    )
-    per_line = docs.where(F.size(tok.terms(text_col)) > 0).select(zero.alias("t"), one.alias("l"))
-    return per_term.unionByName(per_line).agg(
-        F.coalesce(F.sum("t"), zero).alias("terms"), F.coalesce(F.sum("l"), zero).alias("lines")
-    )
+    """Distinct terms, documents with at least one term, and pairs of both, as one row: ``terms, lines,
+    occurrences``. A document counts with its first term, so one pass gives all three."""
+    terms = docs.select(F.posexplode(F.array_distinct(tok.terms(text_col))).alias("place", "term"))
+    per_term = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("place") == 0).alias("first"))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0).cast("long"))
+    return per_term.agg(F.count(F.lit(1)).alias("terms"), total("first").alias("lines"), total("n").alias("occurrences"))
 
 
 def term_sets(docs: DataFrame, id_col: str = "line_id", text_col: str = "text") -> DataFrame:

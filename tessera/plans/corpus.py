@@ -73,7 +73,7 @@ def _dated_lines(spark: SparkSession, root: str) -> DataFrame:
     return landing.once_per_line(
         landing.load_table(spark, root, landing.CORPUS)
         .where(F.col("text").isNotNull())
-        .select("line_id", F.to_date("written_at").alias("day"), "text")
+        .select("line_id", F.date_from_unix_date(F.floor(F.unix_seconds("written_at") / 86400).cast("int")).alias("day"), "text")
     )
 
 
@@ -141,7 +141,7 @@ SELECT path, left(token, 1) AS initial, sum(length(token))::DOUBLE / count(*) AS
 FROM ({CORPUS_WORDS_SQL}) GROUP BY 1, 2"""
 
 WORD_OCCURRENCE_COUNTS_SQL = f"""
-SELECT token AS word, count(*) AS occurrences FROM ({CORPUS_WORDS_SQL}) GROUP BY 1"""
+SELECT token, count(*) AS occurrences, count(DISTINCT line_id) AS lines FROM ({CORPUS_WORDS_SQL}) GROUP BY 1"""
 
 DISTINCT_TERMS_SQL = f"SELECT line_id, term FROM ({CORPUS_TERMS_SQL})"
 
@@ -168,7 +168,7 @@ SELECT term, list(line_id ORDER BY line_id) AS line_ids, count(*) AS doc_freq
 FROM ({CORPUS_TERMS_SQL}) GROUP BY term"""
 
 VOCABULARY_SIZE_SQL = f"""
-SELECT count(DISTINCT term) AS terms, count(DISTINCT line_id) AS lines FROM ({CORPUS_TERMS_SQL})"""
+SELECT count(DISTINCT term) AS terms, count(DISTINCT line_id) AS lines, count(*) AS occurrences FROM ({CORPUS_TERMS_SQL})"""
 
 EXACT_DUPLICATE_LINES_SQL = f"""
 SELECT min(line_id) AS first_line_id, count(*) AS n_lines, any_value(n_terms) AS n_terms FROM (

@@ -95,7 +95,7 @@ def reachable_paths(spark: SparkSession, root: str, source: int = 0) -> DataFram
 
 
 def unreachable_nodes(spark: SparkSession, root: str, source: int = 0) -> DataFrame:
-    """Nodes of the weighted graph no path from ``source`` reaches: ``node``."""
+    """Nodes of the weighted graph no path from ``source`` reaches: ``node, out_degree, in_degree``."""
     edges = _weighted(spark, root)
     return paths.unreachable_nodes(edges, paths.shortest_paths(edges, source))
 
@@ -243,9 +243,10 @@ REACHABLE_PATHS_SQL = f"""
 SELECT node, dist, array_to_string(path, '->') AS path FROM ({SHORTEST_PATHS_SQL})"""
 
 UNREACHABLE_NODES_SQL = f"""
-SELECT node FROM (SELECT src AS node FROM ({READ_WEIGHTED_EDGES_SQL})
-                  UNION SELECT dst FROM ({READ_WEIGHTED_EDGES_SQL}))
-WHERE node NOT IN (SELECT node FROM ({SHORTEST_PATHS_SQL}))"""
+SELECT node, sum(leaves)::BIGINT AS out_degree, sum(1 - leaves)::BIGINT AS in_degree
+FROM (SELECT src AS node, 1 AS leaves FROM ({READ_WEIGHTED_EDGES_SQL})
+      UNION ALL SELECT dst, 0 FROM ({READ_WEIGHTED_EDGES_SQL}))
+WHERE node NOT IN (SELECT node FROM ({SHORTEST_PATHS_SQL})) GROUP BY node"""
 
 WEIGHTED_ADJACENCY_SQL = f"""
 SELECT src AS node, list({{'dst': dst, 'weight': weight}} ORDER BY dst, weight) AS out_edges

@@ -140,8 +140,8 @@ def run_similarity_join_job(spark: SparkSession, root: str, t: float = 0.8, n: i
 
 def write_sorted_shards(spark: SparkSession, root: str, t: float = 0.8, n: int = 4) -> DataFrame:
     """Export the Jaccard pairs of the current set records at ``t`` into at most ``n`` sorted
-    files and read them back: ``rid1, rid2, sim``."""
+    files and read them back, with the number of the file: ``rid1, rid2, sim, shard``."""
     pairs = similarity.jaccard_join(_current_records(spark, _table(root, landing.SETS)), t)
     out = scratch_path(spark, "pair-shards")
     files.write_sorted_shards(pairs, out, n)
-    return files.read_pairs(spark, out)
+    return files.read_shards(spark, out)

@@ -141,7 +141,7 @@ def parse_weighted_link_lines(links: DataFrame) -> DataFrame:
         fields.alias("_f"),
     ).select(
         "*",
-        F.col("_f")[0].alias("edge_id"),
+        F.try_element_at("_f", F.lit(1)).alias("edge_id"),
         to_long(F.try_element_at("_f", F.lit(2))).alias("src"),
         to_long(F.try_element_at("_f", F.lit(3))).alias("dst"),
         to_finite_double(F.try_element_at("_f", F.lit(4))).alias("weight"),
@@ -184,7 +184,7 @@ def parse_set_lines(sets: DataFrame) -> DataFrame:
     appearance. A record id alone gives an empty set. Otherwise ``reason`` is the first of
     ``null``, ``blank``, ``number`` that applies.
     """
-    fields = F.split(F.regexp_replace(F.col("line"), "^ +| +$", ""), " +", -1)
+    fields = F.split(F.regexp_replace(F.col("line"), r"^ +| +\z", ""), " +", -1)
     parsed = sets.select(
         "line_id", "path", "line_no", "written_at", "landed_at", "line", fields.alias("_f")
     ).select(

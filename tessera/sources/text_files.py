@@ -79,16 +79,23 @@ def write_sorted_shards(pairs: DataFrame, path: str, n: int) -> None:
     )
 
 
-def read_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """Read pair files written by :func:`write_sorted_shards`: ``rid1, rid2, sim``."""
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """Read pair files written by :func:`write_sorted_shards`: ``rid1, rid2, sim, shard``, the last from
+    the file's name."""
     parts = F.regexp_extract_all(F.col("value"), F.lit(r"[^(),\t]+"), 0)
     return spark.read.text(path).select(
         parts[0].cast("long").alias("rid1"),
         parts[1].cast("long").alias("rid2"),
         parts[2].cast("double").alias("sim"),
+        F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("shard"),
     )
 
 
+def read_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """Read pair files written by :func:`write_sorted_shards`: ``rid1, rid2, sim``."""
+    return read_shards(spark, path).drop("shard")
+
+
 def read_layout(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read text written by :func:`write_results` back into typed columns."""
     f = F.split(F.col("value"), "\t", -1)

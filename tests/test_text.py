@@ -72,9 +72,15 @@ def test_exact_duplicates_ignore_order_case_and_repeats(spark):
 
 
 def test_vocabulary_size(spark):
-    df = spark.createDataFrame([(1, "a b"), (2, "b c"), (3, "9 !")], "line_id long, text string")
+    df = spark.createDataFrame([(1, "a b"), (2, "b c b"), (3, "9 !")], "line_id long, text string")
     row = text.vocabulary_size(df).collect()[0]
-    assert (row.terms, row.lines) == (3, 2)
+    assert (row.terms, row.lines, row.occurrences) == (3, 2, 4)
+
+
+def test_word_occurrences_count_repeats_and_lines(spark):
+    df = spark.createDataFrame([(1, "b a b"), (2, "B 9"), (3, None)], "line_id long, text string")
+    got = {tuple(r) for r in text.word_occurrence_counts(df).collect()}
+    assert got == {("a", 1, 1), ("b", 3, 2)}
 
 
 def test_term_index_sorted(spark):
@@ -94,4 +100,3 @@ def test_per_group_top_k_plans_partial_limit(spark):
 def test_top_k_is_take_ordered(spark, docs):
     plan = text.top_k_terms(docs, 3)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
-    assert F is not None
