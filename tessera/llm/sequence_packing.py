@@ -127,7 +127,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     def run(batches):
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            for part in slices(batch, "text", 1 << 23):
+            for part in slices(batch, "text", 1 << 22):
                 ids, offsets = encoder.encode(part.column("text"))
                 rows = []
                 for doc_id, a, b in zip(part.column("doc_id").to_pylist(), offsets, offsets[1:], strict=False):

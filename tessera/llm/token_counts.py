@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tessera.llm.word_scan import SPACED, WordMemo, scan, slices
 
 SPACE = "▁"  # stands before each word in the vocabulary
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 
 
 class PieceModel:
@@ -88,7 +88,7 @@ def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text", 1 << 23):
+            for part in slices(batch, "text", 1 << 22):
                 memo = _memo(vocabulary)
                 words = scan(part.column("text"), SPACED, fold=False)
                 at = memo.places(words)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from tessera.llm.word_scan import WordMemo, scan
 
-REMEMBERED = 3_000_000  # words kept between batches, about 50 bytes each
+REMEMBERED = 1_000_000  # words kept between batches, about 50 bytes each
 
 
 def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
