@@ -92,7 +92,7 @@ def test_hot_key_split_gives_the_same_pairs(spark):
     # 60 rows under one key, split into blocks of 10 rows.
     rows = [("k", i) for i in range(60)] + [("j", i) for i in range(5)]
     df = spark.createDataFrame(rows, "key string, id long")
-    split = skew.self_pairs(df, "key", "id", rows_per_block=10, max_blocks=8)
+    split = skew.self_pairs(df, "key", "id", rows_per_block=10)
     got = sorted((r.key, r.id1, r.id2) for r in split.collect())
     want = sorted([("k", a, b) for a, b in combinations(range(60), 2)] + [("j", a, b) for a, b in combinations(range(5), 2)])
     assert got == want
