@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import in_fewer_tasks
+
 
 def least_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Of vertices ``0`` to ``n - 1`` and links ``a - b``, the least vertex that each is connected with."""
@@ -53,7 +55,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link a vertex and its lesser neighbours to the least of them."""
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
     moved = edges.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+    return in_fewer_tasks(moved.unionByName(least.select("u", F.col("m").alias("v")))).distinct()
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -61,14 +63,15 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     Repeated links and links of a vertex to itself are allowed; a link with a null end is ignored.
     """
-    ends = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a IS NOT NULL AND b IS NOT NULL").checkpoint()
+    ends = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    ends = in_fewer_tasks(ends).checkpoint()
     # Fewer and larger parts leave less to the rounds.
     tasks = max(1, ends.rdd.getNumPartitions() // 8)
     ends = ends.coalesce(tasks).mapInArrow(_solve_parts, "a long, b long").checkpoint()
     edges = ends.where("a <> b").select(F.col("a").alias("u"), F.col("b").alias("v")).distinct()
     seen = None
     while True:
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = in_fewer_tasks(_small_star(in_fewer_tasks(_large_star(edges)))).checkpoint()
         state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v").cast("long"))).first()
         if state == seen:
             break

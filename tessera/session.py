@@ -1,10 +1,10 @@
-"""Session-level helpers: the shared folder for checkpoints and job scratch space."""
+"""Session-level helpers: the shared folder for checkpoints and job scratch space, and task sizes."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,3 +30,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/tessera/{name}-{uuid.uuid4().hex}"
+
+
+def in_fewer_tasks(df: DataFrame) -> DataFrame:
+    """``df`` with up to eight shuffle partitions to a task, but no fewer than two tasks a core.
+
+    For tables that are much smaller than what they come from, such as links between documents:
+    every task leaves files behind, and in a loop of small shuffles these outgrow the rows. A task
+    works through its partitions in turn, so it needs no more memory.
+    """
+    spark = df.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.coalesce(max(2 * spark.sparkContext.defaultParallelism, partitions // 8))
