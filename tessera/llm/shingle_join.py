@@ -11,8 +11,8 @@ What keeps the work in proportion to the input:
 * Shingles are ordered rarest first, so a passage shared by many documents stays out of the
   prefixes. Only the order depends on the counts; any order gives the same links.
 * Exact copies are one set and take part once.
-* Documents are linked to the first holder of each token first. A large family of near copies is
-  then one group, and its members are never compared with each other.
+* Documents are linked to the first ``HUBS`` holders of each token first. A large family of near
+  copies is then one group, or a few, and its members are hardly compared with each other.
 * Hot tokens are split into blocks by set id, large groups into blocks of ``BLOCK`` members.
 * Bit maps of half a byte a shingle rule out most pairs, with certainty, before the shingles are
   compared. Shingle arrays are built only for the documents of the remaining pairs.
@@ -32,10 +32,14 @@ from pyspark.sql import functions as F
 from tessera.llm import bit_filter
 from tessera.llm.word_scan import SPACED, filled, gram_hashes, mix, scan, slices
 from tessera.operators.components import connected_components
+from tessera.session import in_fewer_tasks
 
 WORDS = 5
 PERCENT = 75
 BLOCK = 1024
+#: Holders of a token that its other holders are compared with to form the groups. Copies with edits of
+#: their own may miss the threshold with one holder; few miss it with all. More holders change no result.
+HUBS = 4
 #: Shingles whose document counts are sent to every task to order the others by (2 MB).
 ORDERED_SHINGLES = 1 << 18
 #: Shingles a task counts at a time.
@@ -217,9 +221,10 @@ def _linked(docs: DataFrame, sets: DataFrame, queries: DataFrame, members: DataF
     query and group that have any. Bit maps narrow the queries down, then shingles decide."""
     maps = sets.select("set_id", "n", F.col("bits").alias("data"))
     near = _open_groups(queries.join(maps, "set_id"), members.join(maps, "set_id"), may_link, np.uint8, percent)
-    near = near.select("set_id", "group", "block").checkpoint()
-    opened = members.join(near.select("group", "block").distinct(), ["group", "block"]).select("set_id", "group", "block").checkpoint()
-    ends = near.select("set_id").unionByName(opened.select("set_id")).distinct().checkpoint()
+    near = in_fewer_tasks(near.select("set_id", "group", "block")).checkpoint()
+    opened = members.join(near.select("group", "block").distinct(), ["group", "block"]).select("set_id", "group", "block")
+    opened = in_fewer_tasks(opened).checkpoint()
+    ends = in_fewer_tasks(near.select("set_id").unionByName(opened.select("set_id")).distinct()).checkpoint()
     wanted = bit_filter.build(ends.join(sets, "set_id"), "doc_id")
 
     def arrays(batches):
@@ -232,8 +237,8 @@ def _linked(docs: DataFrame, sets: DataFrame, queries: DataFrame, members: DataF
                     ["set_id", "n", "data"],
                 )
 
-    shingles = docs.mapInArrow(arrays, "set_id long, n long, data binary").join(ends, "set_id", "left_semi")
-    shingles = shingles.groupBy("set_id", "n").agg(F.first("data").alias("data")).checkpoint()
+    shingles = in_fewer_tasks(docs.mapInArrow(arrays, "set_id long, n long, data binary")).join(ends, "set_id", "left_semi")
+    shingles = in_fewer_tasks(shingles.groupBy("set_id", "n").agg(F.first("data").alias("data"))).checkpoint()
     found = _open_groups(near.join(shingles, "set_id"), opened.join(shingles, "set_id"), overlap_enough, np.uint64, percent)
     return found.select(F.col("set_id").alias("a"), F.col("other").alias("b"))
 
@@ -263,18 +268,21 @@ def near_duplicate_groups(
     common, df = top.column("token").to_numpy().view(np.uint64), top.column("df").to_numpy()
     order = np.argsort(common)
 
-    # Prefix shingles that several sets share, and the least set id that holds each.
+    # Prefix shingles that several sets share, and the first holders of each before the row's own set.
     key = Window.partitionBy("token", "block")
+    before = key.orderBy("set_id").rowsBetween(Window.unboundedPreceding, -1)
     shared = (
         _prefixes(docs, common[order], df[order], k, percent)
-        .withColumns({"hub": F.min("set_id").over(key), "last": F.max("set_id").over(key)})
-        .where("hub <> last OR block > 0")
-        .drop("last")
+        .withColumns({"least": F.min("set_id").over(key), "most": F.max("set_id").over(key)})
+        .where("least <> most OR block > 0")
+        .withColumn("hubs", F.array(*(F.nth_value("set_id", i + 1).over(before) for i in range(HUBS))))
+        .drop("least", "most")
         .checkpoint()
     )
-    first = shared.where("hub <> set_id").select("set_id", F.col("hub").alias("group")).distinct().withColumn("block", F.lit(0)).checkpoint()
+    first = shared.select("set_id", F.explode("hubs").alias("group")).where("group <> set_id").distinct().withColumn("block", F.lit(0))
+    first = in_fewer_tasks(first).checkpoint()
     hubs = first.select("group", "block").distinct().withColumn("set_id", F.col("group"))
-    links = _linked(docs, sets, first, hubs, k, percent).checkpoint()
+    links = in_fewer_tasks(_linked(docs, sets, first, hubs, k, percent)).checkpoint()
 
     # Groups so far, and the matrix of their shingles.
     groups = connected_components(links).select(F.col("vertex").alias("set_id"), F.col("component").alias("group"))
@@ -291,14 +299,14 @@ def near_duplicate_groups(
         )
         .select("q.set_id", "m.group")
         .distinct()
-        .checkpoint()
     )
+    meeting = in_fewer_tasks(meeting).checkpoint()
     opened = meeting.select("group").distinct()
     members = opened.join(groups, "group", "left").withColumn("set_id", F.coalesce("set_id", "group"))
     blocks = members.groupBy("group").agg((1 + F.floor(F.count(F.lit(1)) / BLOCK)).cast("int").alias("blocks"))
     members = members.join(blocks, "group").withColumn("block", F.pmod("set_id", "blocks").cast("int")).drop("blocks")
     queries = meeting.join(blocks, "group").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
-    more = _linked(docs, sets, queries, members.checkpoint(), k, percent)
+    more = _linked(docs, sets, queries, in_fewer_tasks(members).checkpoint(), k, percent)
 
     stars = groups.select(F.col("set_id").alias("a"), F.col("group").alias("b"))
     merged = connected_components(stars.unionByName(more)).select(F.col("vertex").alias("set_id"), F.col("component").alias("group"))
