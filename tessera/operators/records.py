@@ -69,24 +69,27 @@ def merge_into(spark, table: str, incoming: DataFrame) -> DataFrame:
     """Merge record versions into the records table kept under ``table`` and return the result.
 
     Each merge writes a new ``version=<n>`` folder (the previous one plus ``incoming``, newest
-    version per ``rid``), so readers of an older version are never disturbed and a failed merge
-    leaves the last committed version in place.
+    version per ``rid``), so readers of an older version are never disturbed. A failed merge leaves the
+    last committed version in place, and the next merge passes over its number.
     """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
+    versions, last = [], 0
     if fs.exists(root):
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name.split("=", 1)[1]))
+            if name.startswith("version="):
+                version = int(name.split("=", 1)[1])
+                last = max(last, version)
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    versions.append(version)
     cols = ["rid", "tokens", "n", "line_id", "landed_at", "path", "line_no"]
     if versions:
         current = spark.read.parquet(f"{table.rstrip('/')}/version={max(versions)}").select(*cols)
         merged = merge_versions(current, incoming)
     else:
         merged = current_versions(incoming.select(*cols))
-    out = f"{table.rstrip('/')}/version={max(versions, default=0) + 1}"
+    out = f"{table.rstrip('/')}/version={last + 1}"
     merged.write.parquet(out)
     return spark.read.parquet(out)

@@ -73,6 +73,23 @@ def test_restart_gives_the_uninterrupted_result(spark, tmp_path):
     assert result(final) == result(paths.shortest_paths(edges, 0))
 
 
+def test_restart_after_a_half_written_round(spark, tmp_path):
+    edges = spark.createDataFrame(F3, WSCHEMA)
+    paths.run_rounds(edges, 0, str(tmp_path), stop_after=2)
+    (last,) = tmp_path.glob("*/round=00002*")
+    (last / "_SUCCESS").unlink()
+    next(last.rglob("*.parquet")).unlink()
+    final, _ = paths.run_rounds(edges, 0, str(tmp_path))
+    assert result(final) == dijkstra_paths(F3, 0)
+
+
+def test_other_edges_or_another_source_start_afresh(spark, tmp_path):
+    other = [*F3, (0, 10, 1.0)]
+    for edges, source in [(F3, 0), (F3, 2), (other, 0), (F3, 0)]:
+        final, _ = paths.run_rounds(spark.createDataFrame(edges, WSCHEMA), source, str(tmp_path))
+        assert result(final) == dijkstra_paths(edges, source)
+
+
 def dijkstra_paths(edges, source):
     """Dijkstra on (dist, hops, path) tuples; weights are non-negative here."""
     adj = {}

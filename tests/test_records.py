@@ -33,6 +33,14 @@ def test_merging_batches_in_any_order(spark, tmp_path):
     assert sorted(tuple(r) for r in a.select(*key).collect()) == sorted(tuple(r) for r in b.select(*key).collect())
 
 
+def test_merging_after_a_half_written_merge(spark, tmp_path):
+    records.merge_into(spark, str(tmp_path), rows(spark, [V1]))
+    records.merge_into(spark, str(tmp_path), rows(spark, [V3]))
+    (tmp_path / "version=2" / "_SUCCESS").unlink()
+    merged = records.merge_into(spark, str(tmp_path), rows(spark, [V2, W1]))
+    assert sorted((r.rid, r.line_id) for r in merged.collect()) == [(1, 11), (2, 20)]
+
+
 def test_an_empty_later_version_replaces(spark):
     got = [tuple(r) for r in records.current_records(rows(spark, [V1, V2])).collect()]
     assert got == [(1, [], 0, 11)]
