@@ -11,8 +11,9 @@ What keeps the work in proportion to the input:
 * Shingles are ordered rarest first, so a passage shared by many documents stays out of the
   prefixes. Only the order depends on the counts; any order gives the same links.
 * Exact copies are one set and take part once.
-* Documents are linked to the first ``HUBS`` holders of each token first. A large family of near
-  copies is then one group, or a few, and its members are hardly compared with each other.
+* Documents are linked to the first ``HUBS`` holders of each token first. Copies that
+  this links are one group, whose members are not compared with each other. Texts that share many
+  shingles but stay under the threshold remain apart and do meet, which can be many pairs.
 * Hot tokens are split into blocks by set id, large groups into blocks of ``BLOCK`` members.
 * Bit maps of half a byte a shingle rule out most pairs, with certainty, before the shingles are
   compared. Shingle arrays are built only for the documents of the remaining pairs.
@@ -38,7 +39,7 @@ WORDS = 5
 PERCENT = 75
 BLOCK = 1024
 #: Holders of a token that its other holders are compared with to form the groups. Copies with edits of
-#: their own may miss the threshold with one holder; few miss it with all. More holders change no result.
+#: their own may miss the threshold with one holder; fewer miss it with all. More holders change no result.
 HUBS = 4
 #: Shingles whose document counts are sent to every task to order the others by (2 MB).
 ORDERED_SHINGLES = 1 << 18
