@@ -3,10 +3,14 @@
 Vectors are dealt to shards by their nearest cluster centres, two each, so that shards overlap. Each
 shard links its members to near and a few random others, and prunes robustly: a link goes if a kept
 neighbour leads towards its end anyway. A vector's links from all its shards are united. Queries visit
-the shards of their nearest centres. There a greedy search runs from the medoid, and once it
+every shard where a vector within range can be at home, by a bound that holds for any vectors; of two
+shards, the queries of one visit the other. There a greedy search runs from the medoid, and once it
 reaches vectors within range, it spreads over all neighbours in range. Every pair is verified in
 double precision.
 
+Clustered vectors visit few shards. The less they cluster, the more shards lie within the bound; for
+vectors spread evenly over many dimensions it is most of them, and the work grows with the square of the table.
+
 Sizes stay bounded: shards are split into blocks of about ``BLOCK`` members, queries into parts, and
 equal vectors are searched once. The only thing fitted on a sample are the centres.
 """
@@ -26,7 +30,9 @@ COSINE = 0.95
 PER_CENTRE, MOST_CENTRES, SAMPLED_PER_CENTRE = 1000, 4096, 16
 BLOCK = 1500
 QUERIES = 8192
-SHARDS, VISITED = 2, 3
+SHARDS = 2
+#: Queries and centres that are compared at once.
+COMPARED = 1 << 16
 NEAR, RANDOM, DEGREE, SLACK = 48, 24, 16, 1.2
 BEAM = 12
 #: The search spreads a little beyond the range, as links between near copies may have been pruned.
@@ -57,6 +63,19 @@ def centres(sample: np.ndarray, n: int, rounds: int = 6) -> np.ndarray:
     return found
 
 
+def reached(queries: np.ndarray, home: np.ndarray, around: np.ndarray, cosine: float) -> np.ndarray:
+    """Which shards (columns) can be home to a vector within range of each query, whose own is ``home``.
+
+    A vector at home elsewhere is at least as close to that centre as to the query's. It so lies beyond the
+    plane midway between the two, and the query is no farther from that plane than the range.
+    """
+    near, own = queries @ around.T, around[home]
+    apart = np.sqrt(np.maximum(0, 2 - 2 * own @ around.T))
+    found = near[np.arange(len(home)), home][:, None] - near <= np.sqrt(1 - max(cosine, 0) ** 2) * apart + 1e-7
+    found[np.arange(len(home)), home] = True
+    return found
+
+
 def build_graph(vectors: np.ndarray, seed: int = 1) -> list[np.ndarray]:
     """Robustly pruned neighbours of each row, at most ``DEGREE``, nearest first."""
     n = len(vectors)
@@ -136,14 +155,15 @@ def search(vectors: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, cos
     return query[exact], row[exact]
 
 
-def _adjacency(ids: np.ndarray, links: list[list[int]], width: int = 64) -> np.ndarray:
+def _adjacency(ids: np.ndarray, links: list[list[int]]) -> np.ndarray:
     """Row numbers of each member's linked ids that are members too, filled up with its own."""
-    order = np.argsort(ids)
-    out = np.repeat(np.arange(len(ids))[:, None], width, axis=1)
-    for i, own in enumerate(links):
+    order, found = np.argsort(ids), []
+    for own in links:
         own = np.array(own or [], np.int64)
         at = order[np.minimum(np.searchsorted(ids, own, sorter=order), len(ids) - 1)]
-        at = at[ids[at] == own][:width]
+        found.append(at[ids[at] == own])
+    out = np.repeat(np.arange(len(ids))[:, None], max(1, *map(len, found)), axis=1)
+    for i, at in enumerate(found):
         out[i, : len(at)] = at
     return out
 
@@ -169,15 +189,21 @@ def _search(cosine: float):
         vectors = _vectors(members.column("embedding"))
         neighbours = _adjacency(ids, members.column("near").to_pylist())
         asked = _vectors(queries.column("embedding"))
-        pairs = [search(vectors, neighbours, asked[i : i + 512], cosine) for i in range(0, len(own), 512)]
-        query = np.concatenate([q + 512 * i for i, (q, _) in enumerate(pairs)])
+        step = max(1, min(512, 32768 // neighbours.shape[1]))
+        pairs = [search(vectors, neighbours, asked[i : i + step], cosine) for i in range(0, len(own), step)]
+        query = np.concatenate([q + step * i for i, (q, _) in enumerate(pairs)])
         row = np.concatenate([r for _, r in pairs])
-        # A pair counts in the shard where the found vector is at home.
-        counted = np.where(np.asarray(members.column("home")), np.asarray(members.column("n")), 0)[row] * (ids[row] != own[query])
-        links = np.bincount(query, weights=counted, minlength=len(own)).astype(np.int64)
         every, place = np.unique(np.concatenate([own, ids]), return_inverse=True)
-        root = every[least_labels(len(every), place[query], place[len(own) + row])]
-        return pa.table({"cls": own, "links": links, "root": root[place[: len(own)]]})
+        asker, other = place[query], place[len(own) + row]
+        # A pair counts in the shard where the found vector is at home. If the asker is at home elsewhere, only
+        # this search meets the pair, and it counts for both.
+        counted = np.asarray(members.column("home"))[row] & (asker != other)
+        both = counted & ~np.asarray(queries.column("home"))[query]
+        links = np.bincount(asker, np.asarray(members.column("n"))[row] * counted, len(every))
+        links += np.bincount(other, np.asarray(queries.column("n"))[query] * both, len(every))
+        root = every[least_labels(len(every), asker, other)]
+        told = (links > 0) | (root != every)
+        return pa.table({"cls": every[told], "links": links[told].astype(np.int64), "root": root[told]})
 
     return run
 
@@ -192,18 +218,39 @@ def _near_links(classes: DataFrame, cosine: float) -> DataFrame:
 
     def place(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            near = np.argsort(-(_vectors(batch.column("embedding")) @ around.T), axis=1)[:, :VISITED]
-            for rank in range(near.shape[1]):
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near[:, rank]), pa.array(np.full(len(near), rank))], [*batch.schema.names, "shard", "rank"])
-
-    placed = classes.mapInArrow(place, "cls long, n long, embedding array<double>, shard long, rank long").checkpoint()
-    shards = placed.groupBy("shard").agg(
-        (1 + F.floor(F.count_if(F.col("rank") < SHARDS) / BLOCK)).alias("blocks"), (1 + F.floor(F.count(F.lit(1)) / QUERIES)).alias("parts")
+            if batch.num_rows:
+                near = np.argsort(-(_vectors(batch.column("embedding")) @ around.T), axis=1)[:, :SHARDS]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.tolist())], [*batch.schema.names, "shards"])
+
+    placed = classes.mapInArrow(place, "cls long, n long, embedding array<double>, shards array<long>").checkpoint()
+
+    def visits(*names: str) -> DataFrame:
+        """``shard, home`` and the named columns for each shard that a vector visits."""
+
+        def run(batches):
+            for batch in batches:
+                step, own = max(1, COMPARED // k), np.array([x[0] for x in batch.column("shards").to_pylist()], np.int64)
+                vectors = _vectors(batch.column("embedding"))
+                for i in range(0, len(own), step):
+                    home = own[i : i + step]
+                    query, shard = np.nonzero(reached(vectors[i : i + step], home, around, cosine))
+                    home = home[query]
+                    # Of two shards, the lesser visits the other if their sum is odd, else the other way round.
+                    asks = (home == shard) | (((home + shard) % 2 == 1) == (home < shard))
+                    query, shard, home = query[asks], shard[asks], home[asks]
+                    kept = [batch.column(name).take(pa.array(query + i)) for name in names]
+                    yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(home == shard), *kept], ["shard", "home", *names])
+
+        kinds = dict(placed.dtypes)
+        return placed.mapInArrow(run, ", ".join(["shard long, home boolean", *(f"{name} {kinds[name]}" for name in names)]))
+
+    members = placed.select("cls", "n", "embedding", F.posexplode("shards").alias("rank", "shard"))
+    counted = members.select("shard", F.lit(1).alias("member")).unionByName(visits().select("shard", F.lit(0).alias("member")))
+    shards = counted.groupBy("shard").agg(
+        (1 + F.floor(F.sum("member") / BLOCK)).alias("blocks"), (1 + F.floor(F.sum(1 - F.col("member")) / QUERIES)).alias("parts")
     )
-    placed = placed.join(F.broadcast(shards), "shard")  # at most MOST_CENTRES rows
-    members = placed.where(F.col("rank") < SHARDS).withColumn("block", F.pmod("cls", "blocks"))
+    shards = F.broadcast(shards.checkpoint())  # at most MOST_CENTRES rows
+    members = members.join(shards, "shard").withColumn("block", F.pmod("cls", "blocks"))
     edges = members.select("shard", "block", "cls", "embedding").groupBy("shard", "block").applyInArrow(_build, BUILT)
     united = edges.groupBy("src").agg(F.collect_set("dst").alias("near")).withColumnRenamed("src", "cls")
 
@@ -211,9 +258,8 @@ def _near_links(classes: DataFrame, cosine: float) -> DataFrame:
     columns = ["shard", "block", "part", "query", "cls", "n", "home", "embedding", "near"]
     indexed = members.join(united, "cls", "left").withColumn("part", each("parts"))
     indexed = indexed.withColumns({"query": F.lit(False), "home": F.col("rank") == 0})
-    asking = placed.withColumn("block", each("blocks")).withColumns(
-        {"part": F.pmod(F.xxhash64("cls"), "parts"), "query": F.lit(True), "home": F.lit(False), "near": F.lit(None).cast("array<long>")}
-    )
+    asking = visits("cls", "n", "embedding").join(shards, "shard").withColumn("block", each("blocks"))
+    asking = asking.withColumns({"part": F.pmod(F.xxhash64("cls"), "parts"), "query": F.lit(True), "near": F.lit(None).cast("array<long>")})
     return indexed.select(columns).unionByName(asking.select(columns)).groupBy("shard", "block", "part").applyInArrow(_search(cosine), FOUND)
 
 

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from tessera.llm import vector_graph
 from tessera.llm.page_text import main_text, minimum_cut, page_texts
 from tessera.llm.toxicity import Network, drop_toxic, toxicity_scores, train, word_inputs
 from tessera.llm.vector_graph import audit_recall, near_duplicate_vectors
@@ -96,3 +97,21 @@ def test_embedding_links_against_all_pairs(spark):
     assert audit_recall(sound, got) >= 0.9 and sum(found[i + 1].n_links for i in range(len(links))) >= 0.95 * links.sum()
     assert near_duplicate_vectors(every.where("vec_id >= 900")).count() == 7
     assert near_duplicate_vectors(every.limit(0)).count() == 0
+
+
+def test_embedding_links_over_hundreds_of_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "PER_CENTRE", 10)
+    rng = np.random.default_rng(5)
+    base = vector_graph.unit(rng.normal(size=(1500, 64)))
+    aside = rng.normal(size=base.shape)
+    aside = vector_graph.unit(aside - (aside * base).sum(1, keepdims=True) * base)
+    vectors = np.concatenate([base, 0.951 * base + (1 - 0.951**2) ** 0.5 * aside])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = near_duplicate_vectors(rows).toPandas().set_index("vec_id").sort_index()
+    exact = (vectors @ vectors.T >= 0.95).sum(1) - 1
+    assert (found.n_links <= exact).all() and found.n_links.sum() >= 0.999 * exact.sum()
+    assert (found.component_id == found.index % 1500).mean() >= 0.999
+
+
+def test_all_links_of_a_vector_are_followed():
+    assert vector_graph._adjacency(np.arange(200), [list(range(1, 200))] + [[0]] * 199)[0].tolist() == list(range(1, 200))
