@@ -5,6 +5,10 @@ content or boilerplate; neighbouring blocks, and more so blocks under one parent
 if they are labelled differently. The cheapest labelling is a minimum cut between content and
 boilerplate, found by maximum flow. Short paragraphs so follow the text around them.
 
+The name of an element can say that it is boilerplate, but also that it has some: "has-sidebar" is often
+around a whole page. So names don't count for elements around the longest article, nor for those that hold
+most of its text, or of the page's if there is none.
+
 Each page is handled on its own, in one pass without a shuffle.
 """
 
@@ -42,7 +46,8 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", r
 BOILERPLATE_NAME = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|complementary|contentinfo|cookies?|consent|copyright|disclaimer|footer|header|login|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?![a-z])"
 )
-COMMENTS_NAME = re.compile(r"(?<![a-z])(?:comments?|disqus|replies|respond)(?![a-z])")
+#: Without names like "has-comments" and "comments-open", which posts have.
+COMMENTS_NAME = re.compile(r"(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(?:comments?|disqus|replies|respond)(?![a-z]|-(?:open|closed|enabled|disabled)\b)")
 
 #: Extra cost of different labels for neighbours, and for neighbours under one parent.
 ADJACENT, SAME_PARENT = 0.4, 0.8
@@ -55,10 +60,22 @@ class Block:
     parent: int
     linked: int
     heading: bool
+    mark: int
+
+
+@dataclass
+class Mark:
+    """An article, or an element with a name that boilerplate has. ``outer`` is the number of the one around it."""
+
+    outer: int
+    article: bool
+    named: bool
 
 
-def _place(tag: str, attributes: str, outer: int) -> int:
-    """What an element says about the text in it, given what the elements around it said."""
+def _place(tag: str, attributes: str, outer: int) -> tuple[int, bool]:
+    """What an element says about the text in it, given what the elements around it said, and whether its
+    name is one of boilerplate."""
+    named = False
     own = ELEMENTS.get(tag, 0)
     if tag == "header" and outer & CONTENT:
         own = 0  # an article's own header holds its title
@@ -66,17 +83,40 @@ def _place(tag: str, attributes: str, outer: int) -> int:
         names = " ".join(m[1].strip("\"'") for m in NAMES.finditer(attributes)).lower()
         if COMMENTS_NAME.search(names):
             own = COMMENTS
-        elif BOILERPLATE_NAME.search(names):
-            own = BOILERPLATE
+        else:
+            named = bool(BOILERPLATE_NAME.search(names))
     if own == CONTENT and outer & (BOILERPLATE | COMMENTS):
         own = 0
-    return outer | own
+    return outer | own, named
+
+
+def _judge_names(found: list[Block], marks: list[Mark]) -> None:
+    """Mark as boilerplate the blocks in elements named so, unless these are around the page's main text."""
+    held = [0] * len(marks)
+    for block in found:
+        if not block.place & (BOILERPLATE | COMMENTS):
+            held[block.mark] += len(block.text) - block.linked
+    for i in range(len(marks) - 1, 0, -1):
+        held[marks[i].outer] += held[i]
+    around = max((i for i, mark in enumerate(marks) if mark.article and held[i]), key=held.__getitem__, default=0)
+    most = 0.75 * held[around]
+    for i in range(around + 1, len(marks)):
+        if marks[i].outer == around and held[i] > most:
+            around = i
+    while around:
+        marks[around].named = False
+        around = marks[around].outer
+    for mark in marks[1:]:
+        mark.named |= marks[mark.outer].named
+    for block in found:
+        block.place |= BOILERPLATE * marks[block.mark].named
 
 
 def blocks(html: str) -> list[Block]:
     """The blocks of text of a page, in order, without scripts, styles and the page's head."""
     found: list[Block] = []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]
+    stack: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]
+    marks = [Mark(0, False, False)]
     parts: list[str] = []
     linked, in_link, heading, number, at = 0, False, False, 0, 0
 
@@ -84,8 +124,8 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked, heading
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            _, place, parent = stack[-1]
-            found.append(Block(text, place, parent, min(linked, len(text)), heading))
+            _, place, parent, mark = stack[-1]
+            found.append(Block(text, place, parent, min(linked, len(text)), heading, mark))
         parts.clear()
         linked, heading = 0, False
 
@@ -116,9 +156,16 @@ def blocks(html: str) -> list[Block]:
             number += 1
             heading = tag in HEADINGS
             # Paragraphs and items lie side by side in the element around them.
-            stack.append((tag, _place(tag, m[4], stack[-1][1]), stack[-1][2] if heading or tag in SIBLINGS else number))
+            _, outer, parent, mark = stack[-1]
+            place, named = _place(tag, m[4], outer)
+            article = ELEMENTS.get(tag) == CONTENT
+            if named or article:
+                marks.append(Mark(mark, article, named))
+                mark = len(marks) - 1
+            stack.append((tag, place, parent if heading or tag in SIBLINGS else number, mark))
     parts.append(html[at:])
     close()
+    _judge_names(found, marks)
     return found
 
 

@@ -68,6 +68,21 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in got][:2] == ["", ""] and len(got) == 5
 
 
+def test_names_around_the_main_text_do_not_count():
+    text = "A long sentence about something. " * 9
+    aside = '<div class="sidebar"><p>Read this too. It is good.</p></div>'
+    related = '<div class="related"><article><p>Another story. Read it.</p></article></div>'
+    article = f"<h1>Title</h1><p>{text}</p><p>Short.</p>"
+    whole = f"Title {text}Short."
+    assert main_text(f'<div class="layout has-sidebar"><article>{article}</article>{aside}</div>{related}') == whole
+    assert main_text(f'<main class="content no-sidebar">{article}{aside}</main>') == whole
+    assert main_text(f'<article class="post comments-open">{article}</article>{related}') == whole
+    assert text.strip() in main_text(f'<div class="has-sidebar"><div><p>{text}</p></div>{aside}</div>')
+    assert main_text(f'<main><div class="has-sidebar"><article>{article}</article>{aside}</div>{related}</main>') == whole
+    assert main_text(f'<article><p>{text}</p><div class="ad">{text}</div></article>') == text.strip()
+    assert main_text('<div class="ad">' * 50000 + "x") == ""
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(60):
