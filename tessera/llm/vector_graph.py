@@ -268,25 +268,25 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
 
     ``n_links`` counts the other rows found with a cosine of at least ``cosine``, ``component_id`` is the
     least ``vec_id`` that links lead to, and a vector is kept if that is its own. Vectors that are null,
-    empty or zero, that hold a null, infinite or undefined number, or that are of another length than
-    most are linked with nothing. Equal vectors are always linked.
+    empty or zero, or that hold a null, infinite or undefined number are linked with nothing, all others with
+    those of their length. Equal vectors are always linked.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     sound = F.coalesce(F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("embedding", F.when(sound, F.col("embedding")))
-    usual = rows.where("embedding IS NOT NULL").groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    rows = rows.withColumn("cls", F.when(F.size("embedding") == (usual.size if usual else -1), F.xxhash64("embedding")))
+    rows = rows.withColumn("cls", F.when(F.col("embedding").isNotNull(), F.xxhash64("embedding")))
     classes = (
         rows.where("cls IS NOT NULL")
         .groupBy("cls")
         .agg(F.count(F.lit(1)).alias("n"), F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"))
         .checkpoint()
     )
-    if usual:
-        found = _near_links(classes.select("cls", "n", "embedding"), cosine).checkpoint()
-    else:
-        found = rows.sparkSession.createDataFrame([], FOUND)
+    found = rows.sparkSession.createDataFrame([], FOUND)
+    lengths = classes.groupBy(F.size("embedding").alias("length")).count().where("count > 1").orderBy("length")
+    for length in [row.length for row in lengths.collect()]:
+        alike = classes.where(F.size("embedding") == length).select("cls", "n", "embedding")
+        found = found.unionByName(_near_links(alike, cosine).checkpoint())
     groups = connected_components(found.where("cls <> root"), "cls", "root").withColumnRenamed("vertex", "cls")
     known = classes.select("cls", "n", "vec_id").join(groups, "cls", "left").withColumn("component", F.coalesce("component", "cls"))
     least = known.groupBy("component").agg(F.min("vec_id").alias("component_id"))

@@ -128,5 +128,11 @@ def test_embedding_links_over_hundreds_of_shards(spark, monkeypatch):
     assert (found.component_id == found.index % 1500).mean() >= 0.999
 
 
+def test_embeddings_of_every_length_are_linked(spark):
+    vectors = [[1.0, 0.0], [0.0, 1.0], [1.0, 1.0], [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [1.0, 0.0, 0.0], [2.0], [2.0]]
+    got = near_duplicate_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"))
+    assert [(r.n_links, r.component_id) for r in got.orderBy("vec_id").collect()] == [(0, 0), (0, 1), (0, 2), (2, 3), (2, 3), (2, 3), (1, 6), (1, 6)]
+
+
 def test_all_links_of_a_vector_are_followed():
     assert vector_graph._adjacency(np.arange(200), [list(range(1, 200))] + [[0]] * 199)[0].tolist() == list(range(1, 200))
