@@ -57,11 +57,14 @@ def word_pieces(text: Column | str) -> Column:
     return F.split(F.lower(F.col(text) if isinstance(text, str) else text), WORD_DELIMITERS, -1)
 
 
+def all_term_pieces(text: Column | str) -> Column:
+    """All pieces of ``text`` split by the term delimiters, repeats included (kept and not kept)."""
+    return F.split(F.lower(F.col(text) if isinstance(text, str) else text), TERM_DELIMITERS, -1)
+
+
 def term_pieces(text: Column | str) -> Column:
     """Distinct pieces of ``text`` split by the term delimiters (kept and not kept)."""
-    return F.array_distinct(
-        F.split(F.lower(F.col(text) if isinstance(text, str) else text), TERM_DELIMITERS, -1)
-    )
+    return F.array_distinct(all_term_pieces(text))
 
 
 def kept(piece: Column | str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tok
+from tessera.operators import skew
 from tessera.operators.ranking import top_k, top_k_per_group
 
 
@@ -91,6 +92,23 @@ def top_k_terms_by(docs: DataFrame, by: str, k: int = 10, text_col: str = "text"
     return top_k_per_group(document_frequency_by(docs, by, text_col), k, (by,), frequency_order())
 
 
+def keywords(docs: DataFrame, k: int = 5, id_col: str = "line_id", text_col: str = "text") -> DataFrame:
+    """The ``k`` terms that set each document apart most: ``id, rank, term, tf, doc_freq, weight``.
+
+    ``weight`` is the number of times the document holds the term, times the logarithm of how rare it is
+    among documents with terms; ties go to the smaller term. A term in every document weighs 0 but may be
+    kept. Documents without terms have no row. Frequent terms' rows are spread when they look up their counts.
+    """
+    pieces = docs.select(id_col, F.explode(tok.all_term_pieces(text_col)).alias("term")).where(tok.kept("term"))
+    occurring = pieces.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+    frequency = document_frequency(docs, text_col=text_col).checkpoint()
+    n = docs.where(F.exists(tok.all_term_pieces(text_col), tok.kept)).count()
+    weight = F.round(F.col("tf") * F.log(F.lit(float(n)) / F.col("doc_freq")), 9)
+    weighed = skew.lookup_join(occurring, frequency, "term", "doc_freq").withColumn("weight", weight)
+    best = top_k_per_group(weighed, k, (id_col,), (F.desc("weight"), F.asc("term")))
+    return best.select(id_col, "rank", "term", "tf", "doc_freq", "weight")
+
+
 def term_index(docs: DataFrame, id_col: str = "line_id", text_col: str = "text") -> DataFrame:
     """Inverted index: ``term, <id>s`` (ascending), ``doc_freq``.
 

@@ -45,7 +45,7 @@ def avg_word_length_per_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_occurrence_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Occurrences of each word: ``word, occurrences``."""
+    """Occurrences of each word and the lines that hold it: ``token, occurrences, lines``."""
     return text.word_occurrence_counts(_lines(spark, root))
 
 
@@ -97,8 +97,14 @@ def term_line_index(spark: SparkSession, root: str, table: str | None = None) ->
     return spark.read.parquet(out)
 
 
+def line_keywords(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Per corpus line, the ``k`` terms that set it apart most from the rest of the corpus:
+    ``line_id, rank, term, tf, doc_freq, weight``."""
+    return text.keywords(_lines(spark, root), k)
+
+
 def vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct terms and lines with at least one term: ``terms, lines``."""
+    """Distinct terms, lines with at least one term, and pairs of both: ``terms, lines, occurrences``."""
     return text.vocabulary_size(_lines(spark, root))
 
 
@@ -167,6 +173,19 @@ TERM_LINE_INDEX_SQL = f"""
 SELECT term, list(line_id ORDER BY line_id) AS line_ids, count(*) AS doc_freq
 FROM ({CORPUS_TERMS_SQL}) GROUP BY term"""
 
+LINE_KEYWORDS_SQL = f"""
+WITH pieces AS (
+  SELECT line_id, unnest(regexp_split_to_array(lower(replace(text, chr(304), 'i' || chr(775))), {TERM_SPLIT_SQL})) AS term
+  FROM ({CORPUS_LINES_SQL})),
+held AS (SELECT line_id, term, count(*) AS tf FROM pieces WHERE regexp_matches(term, '^[a-z]') GROUP BY ALL),
+known AS (SELECT term, count(*) AS doc_freq FROM held GROUP BY term),
+weighed AS (
+  SELECT line_id, term, tf, doc_freq,
+         round(tf * ln((SELECT count(DISTINCT line_id) FROM held) / doc_freq), 9) AS weight
+  FROM held JOIN known USING (term))
+SELECT line_id, row_number() OVER (PARTITION BY line_id ORDER BY weight DESC, term) AS rank, term, tf, doc_freq, weight
+FROM weighed QUALIFY rank <= 5"""
+
 VOCABULARY_SIZE_SQL = f"""
 SELECT count(DISTINCT term) AS terms, count(DISTINCT line_id) AS lines, count(*) AS occurrences FROM ({CORPUS_TERMS_SQL})"""
 

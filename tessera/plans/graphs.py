@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import graph, paths
+from tessera.operators import graph, importance, paths
 from tessera.session import scratch_path
 from tessera.sources import landing, shared
 
@@ -64,6 +64,11 @@ def top_in_degree_nodes(spark: SparkSession, root: str, k: int = 10) -> DataFram
     return graph.top_in_degree_nodes(_edges(spark, root), k)
 
 
+def page_rank(spark: SparkSession, root: str, d: float = 0.85) -> DataFrame:
+    """Importance of every node of the link graph: ``node, score``."""
+    return importance.page_rank(_edges(spark, root), d)
+
+
 def hop_distances(spark: SparkSession, root: str, source: int = 0) -> DataFrame:
     """Least number of edges from ``source`` to every reachable node: ``node, hops``."""
     return paths.hop_distances(_edges(spark, root), source)

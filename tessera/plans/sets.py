@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import components, records, similarity
+from tessera.operators import association, components, records, similarity
 from tessera.session import scratch_path
 from tessera.sources import landing
 
@@ -129,6 +129,12 @@ def top_similar_per_record(spark: SparkSession, root: str, t: float = 0.5, k: in
     return similarity.top_similar(similarity.jaccard_join(_current(spark, root), t), k)
 
 
+def associated_tokens(spark: SparkSession, root: str, m: int = 1000) -> DataFrame:
+    """Pairs of tokens that at least one in ``m`` current records holds, with how much more often than
+    chance: ``token1, token2, freq1, freq2, together, lift``."""
+    return association.associated_tokens(_current(spark, root), m)
+
+
 # Oracle SQL (DuckDB dialect) over the view ``set_lines``: parsing, versions, and brute-force
 # joins that share no prefix logic with the operators.
 SET_RECORD_LINES_SQL = r"""
@@ -164,6 +170,15 @@ _CURRENT_TOKENS_SQL = f"SELECT rid, unnest(tokens) AS token FROM ({CURRENT_SET_R
 
 TOKEN_FREQUENCY_SQL = f"SELECT token, count(*) AS freq FROM ({_CURRENT_TOKENS_SQL}) GROUP BY token"
 
+ASSOCIATED_TOKENS_SQL = f"""
+WITH held AS ({_CURRENT_TOKENS_SQL}), freqs AS ({TOKEN_FREQUENCY_SQL}),
+n AS (SELECT count(DISTINCT rid) AS records FROM held),
+pairs AS (SELECT a.token AS token1, b.token AS token2, count(*) AS together
+          FROM held a JOIN held b ON a.rid = b.rid AND a.token < b.token GROUP BY ALL)
+SELECT token1, token2, x.freq AS freq1, y.freq AS freq2, together, together::DOUBLE * records / (x.freq::DOUBLE * y.freq) AS lift
+FROM pairs JOIN freqs x ON x.token = token1 JOIN freqs y ON y.token = token2, n
+WHERE together * 1000 >= records"""
+
 RANK_TOKENS_SQL = f"""
 SELECT token, freq, row_number() OVER (ORDER BY freq, token) - 1 AS rank FROM ({TOKEN_FREQUENCY_SQL})"""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,26 @@ def test_per_group_top_k_plans_partial_limit(spark):
 def test_top_k_is_take_ordered(spark, docs):
     plan = text.top_k_terms(docs, 3)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_keywords_by_hand(spark):
+    lines = [(1, "ant bee ant. the"), (2, "The bee, the bee"), (3, "the cow"), (4, "THE"), (5, " 12 $"), (6, None)]
+    rows = text.keywords(spark.createDataFrame(lines, "line_id long, text string"), 2).collect()
+    found = sorted((r.line_id, r["rank"], r.term, r.tf, r.doc_freq, r.weight) for r in rows)
+    ln = lambda x: round(math.log(x), 9)
+    # "the" is in all four lines with terms: it weighs nothing, but is kept where a line has few terms.
+    assert found == [
+        (1, 1, "ant", 2, 1, round(2 * math.log(4), 9)),
+        (1, 2, "bee", 1, 2, ln(2)),
+        (2, 1, "bee", 2, 2, round(2 * math.log(2), 9)),
+        (2, 2, "the", 2, 4, 0.0),
+        (3, 1, "cow", 1, 1, ln(4)),
+        (3, 2, "the", 1, 4, 0.0),
+        (4, 1, "the", 1, 4, 0.0),
+    ]
+
+
+def test_keywords_break_ties_by_term_and_need_a_positive_k(spark):
+    lines = spark.createDataFrame([(1, "dog cat bat"), (2, "eel")], "line_id long, text string")
+    assert [r.term for r in text.keywords(lines, 2).orderBy("line_id", "rank").collect()] == ["bat", "cat", "eel"]
+    assert text.keywords(lines, 0).count() == 0
