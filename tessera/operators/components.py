@@ -7,8 +7,8 @@ when every component is such a star, so the loop needs no limit. Rounds grow wit
 the graph's size, whatever the order of ids along a chain. Each round is checkpointed to cut
 lineage; only a row count and a checksum of the edges reach Spark's driver.
 
-Before the first round, each task solves the part of the graph that it holds, so that most links are
-replaced by one per vertex and few rounds are left.
+Before the first round, each task solves the part of the graph that it holds, in batches of bounded size,
+so that most links are replaced by one per vertex and few rounds are left.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from tessera.session import in_fewer_tasks
 
+LINKS_AT_ONCE = 1_000_000  # links that a task solves together, about 100 bytes each
+
 
 def least_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Of vertices ``0`` to ``n - 1`` and links ``a - b``, the least vertex that each is connected with."""
@@ -33,15 +35,27 @@ def least_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
+def _solved(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One link for each vertex of these links, to the least that it is connected with by them."""
+    table = pa.Table.from_batches(held)
+    a, b = table.column("a").to_numpy(), table.column("b").to_numpy()
+    vertex, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    root = vertex[least_labels(len(vertex), place[: len(a)], place[len(a) :])]
+    return pa.RecordBatch.from_arrays([pa.array(vertex), pa.array(root)], ["a", "b"])
+
+
 def _solve_parts(batches):
-    """One link for each vertex of a task's links, to the least that it is connected with there."""
-    held = [batch for batch in batches if batch.num_rows]
+    """Solve a task's links, at most ``LINKS_AT_ONCE`` and a batch at a time."""
+    held, links = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            links += batch.num_rows
+        if links >= LINKS_AT_ONCE:
+            yield _solved(held)
+            held, links = [], 0
     if held:
-        table = pa.Table.from_batches(held)
-        a, b = table.column("a").to_numpy(), table.column("b").to_numpy()
-        vertex, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-        root = vertex[least_labels(len(vertex), place[: len(a)], place[len(a) :])]
-        yield pa.RecordBatch.from_arrays([pa.array(vertex), pa.array(root)], ["a", "b"])
+        yield _solved(held)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -65,9 +79,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     ends = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
     ends = in_fewer_tasks(ends).checkpoint()
-    # Fewer and larger parts leave less to the rounds.
-    tasks = max(1, ends.rdd.getNumPartitions() // 8)
-    ends = ends.coalesce(tasks).mapInArrow(_solve_parts, "a long, b long").checkpoint()
+    ends = ends.mapInArrow(_solve_parts, "a long, b long").checkpoint()
     edges = ends.where("a <> b").select(F.col("a").alias("u"), F.col("b").alias("v")).distinct()
     seen = None
     while True:

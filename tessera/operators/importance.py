@@ -26,7 +26,7 @@ EDGES_PER_PART = 20_000  # a node's edges beyond this are spread over several ta
 def _prepared(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Edges as ``src, part, dst, share`` (of what ``src`` passes on), and nodes as ``node, parts``: the number of
     parts of its edges, 0 if it has none. Both are stored by their keys, so that rounds move only scores."""
-    counted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    counted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     per_node = counted.groupBy("src").agg(F.sum("n").alias("out"), F.count(F.lit(1)).alias("fan"))
     per_node = per_node.withColumn("parts", F.ceil(F.col("fan") / EDGES_PER_PART).cast("int")).checkpoint()
     shares = skew.lookup_join(counted, per_node, "src", "fan").select(

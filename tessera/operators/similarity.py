@@ -206,69 +206,78 @@ def verify_jaccard(pairs: DataFrame, records: DataFrame, t: float | str | Decima
     )
 
 
-# Records with at most this many tokens carry their tokens through the prefix join and are scored
-# where candidates are produced; larger records are scored after the candidates are de-duplicated.
-INLINE_TOKENS = 64
+SIGNATURE_WORDS = 4  # 64 bits each
 
 
-def _prefix_rows(ordered: DataFrame, t: Decimal, carry_tokens: bool) -> DataFrame:
-    cols = ["rid", F.col("n").cast("int").alias("n")] + (["tokens"] if carry_tokens else [])
-    return (
-        ordered.select(*cols, F.posexplode(F.slice("tokens", 1, prefix_length("n", t))).alias("pos", "token"))
-        .withColumn("pos", F.col("pos") + 1)
-    )
-
-
-def _filters(t: Decimal) -> Column:
-    return size_filter(F.col("n1"), F.col("n2"), t) & positional_filter(
-        F.col("pos1"), F.col("n1"), F.col("pos2"), F.col("n2"), t
+def _signature(i: int) -> Column:
+    """Word ``i`` of a record's signature: every token flips the bit that its hash names."""
+    bit = lambda token: F.pmod(F.xxhash64(token), F.lit(64 * SIGNATURE_WORDS))
+    flip = lambda token: F.when(F.floor(bit(token) / 64) == i, F.expr("1L")).otherwise(F.expr("0L"))
+    return F.aggregate(
+        "tokens", F.lit(0).cast("long"), lambda word, token: word.bitwiseXOR(F.call_function("shiftleft", flip(token), F.pmod(bit(token), F.lit(64)).cast("int")))
     )
 
 
-def _join(ordered: DataFrame, t: Decimal, with_sizes: bool) -> DataFrame:
-    """Prefix-filtered self-join of ordered records, in two parts by record size.
+def signature_filter(t: Decimal) -> Column:
+    """Whether two signatures are alike enough for Jaccard ``t``.
 
-    * Pairs of small records (at most :data:`INLINE_TOKENS` tokens): each prefix row carries its
-      record's tokens, so a candidate is scored where it is produced and only qualifying pairs
-      are shuffled, once. This wins when candidates far outnumber records (frequent tokens).
-    * Pairs with a large record: candidates carry ids only, are de-duplicated, and then fetch
-      both token lists by join; shipping a long record once per prefix token would cost more.
-      A small record can pair with a large one only if it has at least ``t * (INLINE_TOKENS + 1)``
-      tokens (size filter), so only those small records enter this part.
+    Common tokens flip the same bits, so signatures differ in at most as many bits as the sets differ in
+    tokens. That bounds the overlap from above; no qualifying pair is lost, whatever the sets' sizes.
     """
-    ordered = ordered.where(F.col("n") >= 1)
     num, den = _ratio(t)
-    small = ordered.where(F.col("n") <= INLINE_TOKENS)
-    inline_pairs = skew.self_pairs(
-        _prefix_rows(small, t, True), key="token", id_col="rid", keep=("n", "pos", "tokens"), condition=_filters(t)
-    )
-    inline = (
-        inline_pairs.withColumn("o", F.size(F.array_intersect("tokens1", "tokens2")))
-        .withColumn("u", F.col("n1") + F.col("n2") - F.col("o"))
-        .where((F.col("o") > 0) & at_least(F.col("o"), F.col("u"), t))
-        .select("rid1", "rid2", (F.col("o").cast("double") / F.col("u")).alias("sim"), "o", "u")
-        .dropDuplicates(["rid1", "rid2"])
-    )
-    # Small records that can still reach t with a large one: den * n >= num * (INLINE_TOKENS + 1).
-    mixed = ordered.where((F.col("n") > INLINE_TOKENS) | (den * F.col("n") >= num * F.lit(INLINE_TOKENS + 1)))
-    large_pairs = skew.self_pairs(
-        _prefix_rows(mixed, t, False),
-        key="token",
-        id_col="rid",
-        keep=("n", "pos"),
-        condition=_filters(t) & ((F.col("n1") > INLINE_TOKENS) | (F.col("n2") > INLINE_TOKENS)),
-    )
-    deferred = score_pairs(large_pairs.select("rid1", "rid2").distinct(), ordered)
-    deferred = deferred.where((F.col("o") > 0) & at_least(F.col("o"), F.col("u"), t))
-    both = inline.unionByName(deferred.select("rid1", "rid2", "sim", "o", "u"))
-    return both.select("rid1", "rid2", "sim", *(["o", "u"] if with_sizes else []))
+    differ = sum((F.bit_count(F.col(f"s{i}1").bitwiseXOR(F.col(f"s{i}2"))) for i in range(SIGNATURE_WORDS)), F.lit(0))
+    sizes = F.col("n1") + F.col("n2")
+    return (den + num) * (sizes - differ) >= F.lit(2) * num * sizes
 
 
-def jaccard_join_presorted(records: DataFrame, t: float | str | Decimal = 0.8, with_sizes: bool = False) -> DataFrame:
-    """Exact Jaccard self-join of records whose tokens already follow one common order:
-    ``rid1, rid2, sim`` with ``rid1 < rid2`` and ``sim >= t``. ``rid`` must be unique."""
+def copied_sets(records: DataFrame) -> DataFrame:
+    """``rid, first_rid, n`` of the records whose set of tokens others hold too, listed in the same order;
+    ``first_rid`` is the smallest of them. A set that very many records hold is looked up without gathering them."""
+    keyed = records.where(F.col("n") >= 1).select("rid", "n", F.sha2(F.to_json("tokens"), 256).alias("key"))
+    sets = keyed.groupBy("key").agg(F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("copies"))
+    return skew.lookup_join(keyed, sets.where("copies > 1"), "key", "copies").select("rid", "first_rid", "n")
+
+
+def similar_sets(ordered: DataFrame, t: float | str | Decimal) -> DataFrame:
+    """Pairs of records with similarity at least ``t``: ``rid1, rid2, o, u, sim``.
+
+    ``ordered`` lists the tokens of all records in one common order; the rarer the first ones, the fewer
+    candidates. Prefix rows carry sizes, places and signatures, but no tokens; those are fetched once for
+    each distinct candidate that passes all filters.
+    """
     t = threshold(t)
-    return _join(records_of(records), t, with_sizes)
+    words = [f"s{i}" for i in range(SIGNATURE_WORDS)]
+    signed = ordered.where(F.col("n") >= 1).select("rid", F.col("n").cast("int").alias("n"), "tokens", *[_signature(i).alias(w) for i, w in enumerate(words)])
+    prefixes = signed.select("rid", "n", *words, F.posexplode(F.slice("tokens", 1, prefix_length("n", t))).alias("pos", "token"))
+    near = size_filter(F.col("n1"), F.col("n2"), t) & signature_filter(t)
+    near = near & positional_filter(F.col("pos1") + 1, F.col("n1"), F.col("pos2") + 1, F.col("n2"), t)
+    pairs = skew.self_pairs(prefixes, key="token", id_col="rid", keep=("n", "pos", *words), condition=near)
+    scored = score_pairs(pairs.select("rid1", "rid2").distinct(), ordered)
+    return scored.where((F.col("o") > 0) & at_least(F.col("o"), F.col("u"), t))
+
+
+def distinct_set_pairs(ordered: DataFrame, t: float | str | Decimal) -> tuple[DataFrame, DataFrame]:
+    """(pairs between different sets as in :func:`similar_sets`, :func:`copied_sets`).
+
+    Each set is compared once, by its record with the smallest id. Together the two tables connect all
+    similar records without listing the pairs among copies.
+    """
+    copies = copied_sets(ordered).checkpoint()
+    others = copies.where("rid <> first_rid").select("rid")
+    return similar_sets(ordered.join(others, "rid", "left_anti"), t), copies
+
+
+def join_ordered(ordered: DataFrame, t: float | str | Decimal = 0.8, with_sizes: bool = False) -> DataFrame:
+    """Exact Jaccard self-join of records whose tokens are in one common order, best rarest first:
+    ``rid1, rid2, sim`` with ``rid1 < rid2``, and with ``with_sizes`` also overlap ``o`` and union ``u``."""
+    between, copies = distinct_set_pairs(ordered, t)
+    for end in ("rid1", "rid2"):
+        copy = copies.select(F.col("first_rid").alias(end), F.col("rid").alias("_copy"))
+        between = between.join(copy, end, "left").withColumn(end, F.coalesce("_copy", end)).drop("_copy")
+    among = skew.self_pairs(copies, key="first_rid", id_col="rid", keep=("n",))
+    among = among.select("rid1", "rid2", F.col("n1").alias("o"), F.col("n1").alias("u"), F.lit(1.0).alias("sim"))
+    columns = [F.least("rid1", "rid2").alias("rid1"), F.greatest("rid1", "rid2").alias("rid2"), "sim", *(["o", "u"] if with_sizes else [])]
+    return between.select(*columns).unionByName(among.select(*columns))
 
 
 def jaccard_join(records: DataFrame, t: float | str | Decimal = 0.8, with_sizes: bool = False) -> DataFrame:
@@ -277,10 +286,23 @@ def jaccard_join(records: DataFrame, t: float | str | Decimal = 0.8, with_sizes:
     Tokens are first ordered rarest first, which keeps prefix groups small. The ordered records
     are checkpointed: the hot-token count and the prefix index both read them.
     """
-    t = threshold(t)
+    threshold(t)
+    return join_ordered(ordered_records(records), t, with_sizes)
+
+
+def ordered_records(records: DataFrame) -> DataFrame:
+    """Records with their tokens rarest first, stored: ``rid, tokens, n``."""
     records = records_of(records)
-    ordered = order_by_frequency(records, token_frequency(records)).checkpoint()
-    return _join(ordered, t, with_sizes)
+    return order_by_frequency(records, token_frequency(records)).checkpoint()
+
+
+def jaccard_join_presorted(records: DataFrame, t: float | str | Decimal = 0.8, with_sizes: bool = False) -> DataFrame:
+    """Exact Jaccard self-join of records whose tokens already follow one common order.
+
+    Such an order would do for prefixes, but an alphabetical one puts frequent tokens into them, and
+    meeting on these costs far more than counting tokens. So this join reorders them as well.
+    """
+    return jaccard_join(records, t, with_sizes)
 
 
 # ---------------------------------------------------------------- reports over the pairs

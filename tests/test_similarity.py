@@ -128,18 +128,10 @@ def test_minhash_returns_only_true_pairs(spark):
     assert all(got[p] == pytest.approx(exact[p]) for p in got)
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
-@given(
-    sets=st.lists(tokens, min_size=2, max_size=12),
-    t=st.sampled_from([0.0, 0.34, 0.5, 0.8, 1.0]),
-)
-def test_large_record_path_equals_brute_force(spark, sets, t):
-    rows = [(i * 7 + 2, toks) for i, toks in enumerate(sets)]
-    df = spark.createDataFrame(rows, SCHEMA)
-    saved = similarity.INLINE_TOKENS
-    similarity.INLINE_TOKENS = 2
-    try:
-        got = as_dict(similarity.jaccard_join(df, t))
-    finally:
-        similarity.INLINE_TOKENS = saved
-    assert got == pytest.approx(brute(rows, t))
+def test_copies_and_long_records(spark):
+    """Copies in any token order, near copies of long sets, and sets of one token."""
+    long = [f"w{j}" for j in range(700)]
+    rows = [(i, ["b", "a", "c"] if i % 2 else ["c", "a", "b"]) for i in range(12)]
+    rows += [(20, ["a", "b", "c", "d"]), (3000, long), (21, long[::-1]), (22, [*long[:650], "x"]), (23, long[300:]), (24, []), (25, []), (26, ["a"]), (27, ["a"])]
+    for t in (0.75, 0.8, 1.0):
+        assert as_dict(similarity.jaccard_join(spark.createDataFrame(rows, SCHEMA), t)) == pytest.approx(brute(rows, t))
