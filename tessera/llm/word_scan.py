@@ -46,7 +46,7 @@ _tables: dict[str, np.ndarray] = {"up": _powers(_BASE, 1), "down": _powers(_INVE
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_tables["up"]) < n <= 4 * SLICE_BYTES:
+    if len(_tables["up"]) < n <= 2 * SLICE_BYTES:
         _tables["up"], _tables["down"] = _powers(_BASE, n), _powers(_INVERSE, n)
     if n > len(_tables["up"]):
         return _powers(_BASE, n), _powers(_INVERSE, n)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from tessera.llm import shingle_join
 from tessera.llm.shingle_join import drop_near_duplicates, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, group_id string, _id int"
@@ -51,6 +52,17 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert got == {i: (len(shingles(t)), label[i]) for i, t, *_ in docs}
 
 
+def test_large_groups_are_split_and_still_connected(spark, monkeypatch):
+    """Groups of several blocks, where some members aren't linked with the first."""
+    monkeypatch.setattr(shingle_join, "BLOCK", 5)
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(60)]
+    docs = [(i, " ".join(w if rng.random() > 0.03 else f"x{rng.randrange(9)}" for w in base), "g", 1) for i in range(90)]
+    label = components([t for _, t, *_ in docs])
+    assert 2 < len(set(label)) < 60
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(spark.createDataFrame(docs, SCHEMA)).collect()} == dict(enumerate(label))
+
+
 def test_one_row_of_each_group_stays(spark):
     text = "one two three four five six seven"
     rows = [(3, text, "a", 1), (2, text.upper(), "b", 2), (2, text.upper(), "b", 2), (2, "quite another text", "c", 3), (None, text, "d", 4)]
