@@ -6,8 +6,8 @@ if they are labelled differently. The cheapest labelling is a minimum cut betwee
 boilerplate, found by maximum flow. Short paragraphs so follow the text around them.
 
 The name of an element can say that it is boilerplate, but also that it has some: "has-sidebar" is often
-around a whole page. So names don't count for elements around the longest article, nor for those that hold
-most of its text, or of the page's if there is none.
+around a whole page, and so is a form. So names and forms don't count for elements around the longest article,
+nor for those that hold most of its text, or of the page's if there is none.
 
 Each page is handled on its own, in one pass without a shuffle.
 """
@@ -40,9 +40,11 @@ SIBLINGS = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 CONTENT, BOILERPLATE, COMMENTS = 1, 2, 4
 ELEMENTS = dict.fromkeys(("article", "main"), CONTENT) | dict.fromkeys(
-    "nav footer aside form header menu dialog template select svg object button".split(), BOILERPLATE
+    "nav footer aside header menu dialog template select svg object button".split(), BOILERPLATE
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Headings and sections have ids made from their words, which say nothing about their place.
+WORDED_ID = re.compile(r"""\bid\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 BOILERPLATE_NAME = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|complementary|contentinfo|cookies?|consent|copyright|disclaimer|footer|header|login|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?![a-z])"
 )
@@ -50,7 +52,7 @@ BOILERPLATE_NAME = re.compile(
 COMMENTS_NAME = re.compile(r"(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(?:comments?|disqus|replies|respond)(?![a-z]|-(?:open|closed|enabled|disabled)\b)")
 
 #: Extra cost of different labels for neighbours, and for neighbours under one parent.
-ADJACENT, SAME_PARENT = 0.4, 0.8
+ADJACENT, SAME_PARENT = 0.6, 1.2
 
 
 @dataclass
@@ -61,30 +63,35 @@ class Block:
     linked: int
     heading: bool
     mark: int
+    excused: bool = False
 
 
 @dataclass
 class Mark:
-    """An article, or an element with a name that boilerplate has. ``outer`` is the number of the one around it."""
+    """An article, or an element with a name that boilerplate has. ``outer`` is the number of the one around it.
+    A name is ``excused`` if the element is around the page's main text."""
 
     outer: int
     article: bool
     named: bool
+    excused: bool = False
 
 
 def _place(tag: str, attributes: str, outer: int) -> tuple[int, bool]:
-    """What an element says about the text in it, given what the elements around it said, and whether its
-    name is one of boilerplate."""
-    named = False
+    """What an element says about the text in it, given what the elements around it said, and whether it may
+    be boilerplate by its name or as a form."""
+    named = tag == "form"
     own = ELEMENTS.get(tag, 0)
     if tag == "header" and outer & CONTENT:
         own = 0  # an article's own header holds its title
     if "=" in attributes and tag not in ("html", "body"):
+        if tag in HEADINGS or tag == "section":
+            attributes = WORDED_ID.sub(" ", attributes)
         names = " ".join(m[1].strip("\"'") for m in NAMES.finditer(attributes)).lower()
         if COMMENTS_NAME.search(names):
             own = COMMENTS
         else:
-            named = bool(BOILERPLATE_NAME.search(names))
+            named |= bool(BOILERPLATE_NAME.search(names))
     if own == CONTENT and outer & (BOILERPLATE | COMMENTS):
         own = 0
     return outer | own, named
@@ -104,12 +111,14 @@ def _judge_names(found: list[Block], marks: list[Mark]) -> None:
         if marks[i].outer == around and held[i] > most:
             around = i
     while around:
-        marks[around].named = False
+        marks[around].named, marks[around].excused = False, marks[around].named
         around = marks[around].outer
     for mark in marks[1:]:
         mark.named |= marks[mark.outer].named
+        mark.excused |= marks[mark.outer].excused
     for block in found:
         block.place |= BOILERPLATE * marks[block.mark].named
+        block.excused = marks[block.mark].excused
 
 
 def blocks(html: str) -> list[Block]:
@@ -169,51 +178,62 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def content_odds(block: Block) -> float:
-    """The classifier: log-odds that a block is content, from its place, length, links and sentences."""
+def content_odds(block: Block, in_article: bool) -> float:
+    """The classifier: log-odds that a block is content, from its place, length, links and sentences.
+
+    ``in_article`` says whether the page's main text is in an article; if not, text that nothing speaks
+    against counts as content.
+    """
     if block.place & COMMENTS:
         return -9.0
-    odds = -1.2 + min(len(block.text), 400) / 100 + 0.4 * min(3, sum(map(block.text.count, ".!?"))) - 4 * block.linked / len(block.text) + 0.8 * block.heading
+    odds = (-1.2 if in_article else 0.8) + 0.8 * block.heading - 1.2 * block.excused
+    odds += min(len(block.text), 400) / 200 + 0.4 * min(3, sum(map(block.text.count, ".!?"))) - 4 * block.linked / len(block.text)
     if block.place & BOILERPLATE:
-        return odds - 12
-    return odds + 8 if block.place & CONTENT else odds
+        return odds - 6
+    return odds + 3 if block.place & CONTENT else odds
 
 
 def minimum_cut(odds: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
     """The cheapest labelling: True for nodes on the source's side.
 
     A node with positive odds is tied to the source with that capacity, one with negative odds to the
-    sink. ``edges`` are undirected. Flow goes along shortest paths until none is left.
+    sink. ``edges`` are undirected. Each node in turn sends its flow along shortest paths to the nearest sinks.
+    When it finds none, nothing it reaches can pass on any flow, now or later, so that these nodes are done;
+    the work hardly grows beyond the length of the page.
     """
     spare = list(odds)
     room: list[dict[int, float]] = [{} for _ in odds]
     for (a, b), capacity in edges.items():
         room[a][b] = room[a].get(b, 0) + capacity
         room[b][a] = room[b].get(a, 0) + capacity
-    while True:
-        came = {i: i for i, x in enumerate(spare) if x > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
-            a = queue.popleft()
-            for b, capacity in room[a].items():
-                if capacity > 1e-9 and b not in came:
-                    came[b] = a
-                    if spare[b] < -1e-9:
-                        end = b
-                        break
-                    queue.append(b)
-        if end is None:
-            return [i in came for i in range(len(odds))]
-        path, b = [], end
-        while came[b] != b:
-            path.append((came[b], b))
-            b = came[b]
-        flow = min(spare[b], -spare[end], *(room[x][y] for x, y in path))
-        spare[b] -= flow
-        spare[end] += flow
-        for x, y in path:
-            room[x][y] -= flow
-            room[y][x] += flow
+    content = [False] * len(odds)
+    for start in range(len(odds)):
+        while spare[start] > 1e-9 and not content[start]:
+            came, queue, end = {start: start}, deque([start]), None
+            while queue and end is None:
+                a = queue.popleft()
+                for b, capacity in room[a].items():
+                    if capacity > 1e-9 and b not in came and not content[b]:
+                        came[b] = a
+                        if spare[b] < -1e-9:
+                            end = b
+                            break
+                        queue.append(b)
+            if end is None:
+                for i in came:
+                    content[i] = True
+                break
+            path, b = [], end
+            while b != start:
+                path.append((came[b], b))
+                b = came[b]
+            flow = min(spare[start], -spare[end], *(room[x][y] for x, y in path))
+            spare[start] -= flow
+            spare[end] += flow
+            for x, y in path:
+                room[x][y] -= flow
+                room[y][x] += flow
+    return content
 
 
 def main_text(html: str | None) -> str:
@@ -225,7 +245,8 @@ def main_text(html: str | None) -> str:
         if last.get(block.parent, i - 1) != i - 1:
             edges[last[block.parent], i] = SAME_PARENT
         last[block.parent] = i
-    content = minimum_cut([content_odds(b) for b in found], edges)
+    in_article = any(b.place & CONTENT and not b.place & (BOILERPLATE | COMMENTS) for b in found)
+    content = minimum_cut([content_odds(b, in_article) for b in found], edges)
     return " ".join(b.text for b, kept in zip(found, content, strict=True) if kept)
 
 

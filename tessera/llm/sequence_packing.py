@@ -193,7 +193,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, rounds: int = ROUND
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in PIECES.names), pa.array(sequence), pa.array(offset)], [*PIECES.names, "sequence_id", "offset"])
 
     columns = [*PIECES.names, "sequence_id", "offset"]
-    return _ranked(pieces).mapInArrow(place, ", ".join(f"{n} long" for n in columns))
+    return _ranked(pieces).mapInArrow(place, ", ".join(f"{n} long" for n in columns)).withColumn("piece", F.col("piece").cast("int"))
 
 
 def pack_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:

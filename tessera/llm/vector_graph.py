@@ -3,13 +3,15 @@
 Vectors are dealt to shards by their nearest cluster centres, two each, so that shards overlap. Each
 shard links its members to near and a few random others, and prunes robustly: a link goes if a kept
 neighbour leads towards its end anyway. A vector's links from all its shards are united. Queries visit
-every shard where a vector within range can be at home, by a bound that holds for any vectors; of two
-shards, the queries of one visit the other. There a greedy search runs from the medoid, and once it
+the shards where vectors within range are at home; of two shards, the queries of one visit the other.
+How far that reaches is measured first, by comparing some vectors with all others: ``RECALL`` of the links
+found this way must lie within reach. There a greedy search runs from the medoid, and once it
 reaches vectors within range, it spreads over all neighbours in range. Every pair is verified in
 double precision.
 
-Clustered vectors visit few shards. The less they cluster, the more shards lie within the bound; for
-vectors spread evenly over many dimensions it is most of them, and the work grows with the square of the table.
+Clustered vectors visit few shards; the less they cluster, the more are within reach. With ``recall=1`` queries
+visit every shard where a vector in range can be at home, by a bound that holds for any vectors. For vectors
+spread evenly over many dimensions that is most shards, and the work grows with the square of the table.
 
 Sizes stay bounded: shards are split into blocks of about ``BLOCK`` members, queries into parts, and
 equal vectors are searched once. The only thing fitted on a sample are the centres.
@@ -30,6 +32,8 @@ COSINE = 0.95
 PER_CENTRE, MOST_CENTRES, SAMPLED_PER_CENTRE = 1000, 4096, 16
 BLOCK = 1500
 QUERIES = 8192
+#: Share of the links that must be within reach, and the vectors it is measured with.
+RECALL, AUDITED = 0.999, 1000
 SHARDS = 2
 #: Queries and centres that are compared at once.
 COMPARED = 1 << 16
@@ -63,19 +67,62 @@ def centres(sample: np.ndarray, n: int, rounds: int = 6) -> np.ndarray:
     return found
 
 
-def reached(queries: np.ndarray, home: np.ndarray, around: np.ndarray, cosine: float) -> np.ndarray:
-    """Which shards (columns) can be home to a vector within range of each query, whose own is ``home``.
+def _bound(cosine: float) -> float:
+    """The reach at which no vector within range is missed.
 
     A vector at home elsewhere is at least as close to that centre as to the query's. It so lies beyond the
     plane midway between the two, and the query is no farther from that plane than the range.
     """
+    return float(np.sqrt(1 - max(cosine, 0) ** 2)) + 1e-7
+
+
+def reached(queries: np.ndarray, home: np.ndarray, around: np.ndarray, reach: float) -> np.ndarray:
+    """Which shards (columns) each query visits, whose own is ``home``: those beyond whose midway plane
+    it lies by no more than ``reach``."""
     near, own = queries @ around.T, around[home]
     apart = np.sqrt(np.maximum(0, 2 - 2 * own @ around.T))
-    found = near[np.arange(len(home)), home][:, None] - near <= np.sqrt(1 - max(cosine, 0) ** 2) * apart + 1e-7
+    found = near[np.arange(len(home)), home][:, None] - near <= reach * apart
     found[np.arange(len(home)), home] = True
     return found
 
 
+def _needed(a: np.ndarray, b: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """The reach with which each row of ``a`` visits the home of the same row of ``b``."""
+    near = a @ around.T
+    rows, own, other = np.arange(len(a)), near.argmax(1), (b @ around.T).argmax(1)
+    apart = np.sqrt(((around[own] - around[other]) ** 2).sum(1))
+    return (near[rows, own] - near[rows, other]) / np.where(apart > 0, apart, 1)
+
+
+def _measured_reach(classes: DataFrame, asked: np.ndarray, around: np.ndarray, cosine: float, recall: float) -> float:
+    """The reach that holds ``recall`` of the links between the vectors ``asked`` and all ``classes``.
+
+    It is never less than three standard deviations of a link in a random direction, so that a table with
+    few links to measure isn't searched too narrowly.
+    """
+    bound, steps = _bound(cosine), 256
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                vectors = _vectors(batch.column(0))
+                near = vectors @ asked.T
+                one, other = np.nonzero((near >= cosine) & (near < 1 - 1e-9))  # but not a vector with itself
+                counts = np.zeros(steps, np.int64)
+                for i in range(0, len(one), COMPARED):
+                    a, b = vectors[one[i : i + COMPARED]], asked[other[i : i + COMPARED]]
+                    need = np.maximum(_needed(a, b, around), _needed(b, a, around))
+                    counts += np.bincount(np.clip(np.ceil(need / bound * (steps - 1)), 0, steps - 1).astype(np.int64), minlength=steps)
+                kept = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(counts[kept])], ["step", "links"])
+
+    found = classes.select("embedding").mapInArrow(run, "step long, links long").groupBy("step").agg(F.sum("links").alias("links")).toArrow()
+    counts = np.zeros(steps)
+    counts[found.column("step").to_numpy()] = found.column("links").to_numpy()
+    step = int(np.searchsorted(np.cumsum(counts), recall * counts.sum()))
+    return min(bound, max(3 * bound / np.sqrt(asked.shape[1]), bound * step / (steps - 1)))
+
+
 def build_graph(vectors: np.ndarray, seed: int = 1) -> list[np.ndarray]:
     """Robustly pruned neighbours of each row, at most ``DEGREE``, nearest first."""
     n = len(vectors)
@@ -208,13 +255,14 @@ def _search(cosine: float):
     return run
 
 
-def _near_links(classes: DataFrame, cosine: float) -> DataFrame:
+def _near_links(classes: DataFrame, cosine: float, recall: float) -> DataFrame:
     """``cls, links, root``: for each of ``cls, n, embedding`` how many vectors lie in range (``n`` for each
     found), and another one that it is connected with. Several rows each; links add up."""
     total = classes.count()
     k = min(MOST_CENTRES, 1 + total // PER_CENTRE)
     sample = _vectors(classes.orderBy("cls").limit(k * SAMPLED_PER_CENTRE).select("embedding").toArrow().column(0))
     around = centres(sample, k)
+    reach = _bound(cosine) if recall >= 1 else _measured_reach(classes, sample[:AUDITED], around, cosine, recall)
 
     def place(batches):
         for batch in batches:
@@ -233,7 +281,7 @@ def _near_links(classes: DataFrame, cosine: float) -> DataFrame:
                 vectors = _vectors(batch.column("embedding"))
                 for i in range(0, len(own), step):
                     home = own[i : i + step]
-                    query, shard = np.nonzero(reached(vectors[i : i + step], home, around, cosine))
+                    query, shard = np.nonzero(reached(vectors[i : i + step], home, around, reach))
                     home = home[query]
                     # Of two shards, the lesser visits the other if their sum is odd, else the other way round.
                     asks = (home == shard) | (((home + shard) % 2 == 1) == (home < shard))
@@ -263,13 +311,13 @@ def _near_links(classes: DataFrame, cosine: float) -> DataFrame:
     return indexed.select(columns).unionByName(asking.select(columns)).groupBy("shard", "block", "part").applyInArrow(_search(cosine), FOUND)
 
 
-def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = RECALL) -> DataFrame:
     """``vec_id, n_links, component_id, kept``: one row per row of ``vectors`` (``vec_id, embedding``).
 
     ``n_links`` counts the other rows found with a cosine of at least ``cosine``, ``component_id`` is the
     least ``vec_id`` that links lead to, and a vector is kept if that is its own. Vectors that are null,
     empty or zero, or that hold a null, infinite or undefined number are linked with nothing, all others with
-    those of their length. Equal vectors are always linked.
+    those of their length. Equal vectors are always linked. At least ``recall`` of the links are searched for.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -286,7 +334,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     lengths = classes.groupBy(F.size("embedding").alias("length")).count().where("count > 1").orderBy("length")
     for length in [row.length for row in lengths.collect()]:
         alike = classes.where(F.size("embedding") == length).select("cls", "n", "embedding")
-        found = found.unionByName(_near_links(alike, cosine).checkpoint())
+        found = found.unionByName(_near_links(alike, cosine, recall).checkpoint())
     groups = connected_components(found.where("cls <> root"), "cls", "root").withColumnRenamed("vertex", "cls")
     known = classes.select("cls", "n", "vec_id").join(groups, "cls", "left").withColumn("component", F.coalesce("component", "cls"))
     least = known.groupBy("component").agg(F.min("vec_id").alias("component_id"))

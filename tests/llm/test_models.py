@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import random
 
 import numpy as np
@@ -136,3 +138,26 @@ def test_embeddings_of_every_length_are_linked(spark):
 
 def test_all_links_of_a_vector_are_followed():
     assert vector_graph._adjacency(np.arange(200), [list(range(1, 200))] + [[0]] * 199)[0].tolist() == list(range(1, 200))
+
+
+MIXED = "<article><p>A real paragraph, with a sentence.</p><p><a href=x>All linked</a></p><p>Another. Good.</p><div class=ad>Buy now!</div></article>"
+PAGES = {
+    "<p>Hello there. A sentence.</p>": "Hello there. A sentence.",
+    "<form><article><p>Short text.</p></article></form>": "Short text.",
+    "<article><h2 id='search'>Search trees</h2><section id='related-work'><p>Others did this.</p></section></article>": "Search trees Others did this.",
+    "<nav><a href=x>Home</a></nav><p>Hi.</p><footer>All rights reserved.</footer>": "Hi.",
+    "<form action=s><input name=q> Search this site</form><article><p>Body text.</p></article>": "Body text.",
+    # On its own the linked paragraph counts as a menu; the cut keeps it with the text around it.
+    MIXED: "A real paragraph, with a sentence. All linked Another. Good.",
+}
+
+
+def test_short_wrapped_and_mixed_pages():
+    assert {page: main_text(page) for page in PAGES} == PAGES
+
+
+def test_very_long_pages_take_seconds():
+    start = time.process_time()
+    text = main_text("<article>" + "<p>text <a href=x>link text is long</a></p><p>ok</p>" * 50_000 + "</article>")
+    assert len(text) > 1_000_000
+    assert time.process_time() - start < 30
