@@ -222,7 +222,8 @@ def _meet(rows: DataFrame, held: DataFrame, start: Callable, visit: Callable, na
     def run(batches):
         key, members, state, out = None, ([], [], []), None, []
         for batch in itertools.chain(batches, [None]):
-            columns = [] if batch is None else [c.to_pylist() for c in batch.columns]
+            # The data are taken row by row, as they may be long.
+            columns = [] if batch is None else [*(c.to_pylist() for c in batch.columns[:-1]), map(pa.Scalar.as_py, batch.columns[-1])]
             for group, block, visits, *one in itertools.chain(zip(*columns, strict=True), [(None, None, 0)] if batch is None else []):
                 if key != (group, block):
                     if state is None and members[0]:
@@ -248,16 +249,16 @@ def _near(rows: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
     """Those of ``rows`` whose set may be linked with another of its block, by their bit maps."""
 
     def start(key, ids, sizes, data):
-        maps, near = BitMaps(data, sizes, percent), []
-        for i, (size, one) in enumerate(zip(sizes, data, strict=True)):
-            if (maps.may_link(one, size) != i).any():
-                near.append((*key, 0, ids[i]))
-        return (maps, ids), near
+        maps = BitMaps(data, sizes, percent)
+        told = np.array([(maps.may_link(one, size) != i).any() for i, (size, one) in enumerate(zip(sizes, data, strict=True))])
+        return (maps, ids, told), [(*key, 0, ids[i]) for i in np.flatnonzero(told).tolist()]
 
     def visit(state, key, set_id, size, data):
-        maps, ids = state
+        maps, ids, told = state
         found = maps.may_link(data, size)
-        return [(*key, 1, set_id), *((*key, 0, ids[i]) for i in found.tolist())] if len(found) else []
+        new = found[~told[found]]  # each member is told once, however many visitors it has
+        told[new] = True
+        return [(*key, 1, set_id), *((*key, 0, ids[i]) for i in new.tolist())] if len(found) else []
 
     return _meet(rows, maps, start, visit, ROLES).distinct()
 
