@@ -223,7 +223,7 @@ def _meet(rows: DataFrame, held: DataFrame, start: Callable, visit: Callable, na
         key, members, state, out = None, ([], [], []), None, []
         for batch in itertools.chain(batches, [None]):
             # The data are taken row by row, as they may be long.
-            columns = [] if batch is None else [*(c.to_pylist() for c in batch.columns[:-1]), map(pa.Scalar.as_py, batch.columns[-1])]
+            columns = [] if batch is None else [*(c.to_pylist() for c in batch.columns[:-1]), (value.as_py() for value in batch.columns[-1])]
             for group, block, visits, *one in itertools.chain(zip(*columns, strict=True), [(None, None, 0)] if batch is None else []):
                 if key != (group, block):
                     if state is None and members[0]:
