@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files at ``path`` (a file, folder or glob): ``path, text``.
 
-    Lines split on LF, CR LF or CR, as Hadoop's line reader does.
+    Lines split on LF, CR LF or CR.
     """
     return spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
 
