@@ -1,4 +1,4 @@
-"""Line-oriented text files: reading raw lines and writing result tables in their text layouts.
+"""Line-oriented text files: result tables written in their text layouts, and read back.
 
 Layouts (one record per line, fields separated by TAB):
 
@@ -23,14 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files at ``path`` (a file, folder or glob): ``path, text``.
-
-    Lines split on LF, CR LF or CR.
-    """
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-
-
 def _s(col: str) -> Column:
     return F.col(col).cast("string")
 
