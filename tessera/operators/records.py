@@ -8,9 +8,13 @@ collapse on the map side, and merging batches in any grouping gives the same tab
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.sources import finished
+
 VERSION_ORDER = ("landed_at", "path", "line_no")
 
 
@@ -68,28 +72,18 @@ def record_versions(lines: DataFrame) -> DataFrame:
 def merge_into(spark, table: str, incoming: DataFrame) -> DataFrame:
     """Merge record versions into the records table kept under ``table`` and return the result.
 
-    Each merge writes a new ``version=<n>`` folder (the previous one plus ``incoming``, newest
-    version per ``rid``), so readers of an older version are never disturbed. A failed merge leaves the
-    last committed version in place, and the next merge passes over its number.
+    Each merge writes a new folder (the previous version plus ``incoming``, newest version per
+    ``rid``), so readers of an older version are never disturbed. A merge that fails leaves the last
+    complete version in place.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions, last = [], 0
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("version="):
-                version = int(name.split("=", 1)[1])
-                last = max(last, version)
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    versions.append(version)
     cols = ["rid", "tokens", "n", "line_id", "landed_at", "path", "line_no"]
+    versions = finished.folders(spark, table)
+    last = max(versions, default=0)
     if versions:
-        current = spark.read.parquet(f"{table.rstrip('/')}/version={max(versions)}").select(*cols)
-        merged = merge_versions(current, incoming)
+        merged = merge_versions(spark.read.parquet(versions[last]).select(*cols), incoming)
     else:
         merged = current_versions(incoming.select(*cols))
-    out = f"{table.rstrip('/')}/version={last + 1}"
-    merged.write.parquet(out)
-    return spark.read.parquet(out)
+    folder = f"version={last + 1}-{uuid.uuid4().hex}"
+    merged.write.parquet(f"{table.rstrip('/')}/{folder}")
+    finished.record(spark, table, last + 1, folder)
+    return spark.read.parquet(f"{table.rstrip('/')}/{folder}")

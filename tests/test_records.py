@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+
 from tessera.operators import records
+from tessera.sources import finished
 
 T = datetime.datetime(2026, 3, 1)
 SCHEMA = "rid long, tokens array<string>, n int, line_id long, landed_at timestamp, path string, line_no long"
@@ -33,10 +36,14 @@ def test_merging_batches_in_any_order(spark, tmp_path):
     assert sorted(tuple(r) for r in a.select(*key).collect()) == sorted(tuple(r) for r in b.select(*key).collect())
 
 
-def test_merging_after_a_half_written_merge(spark, tmp_path):
+def test_merging_after_a_merge_that_stopped_before_its_end(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
     records.merge_into(spark, str(tmp_path), rows(spark, [V1]))
-    records.merge_into(spark, str(tmp_path), rows(spark, [V3]))
-    (tmp_path / "version=2" / "_SUCCESS").unlink()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(finished, "record", stop)
+        records.merge_into(spark, str(tmp_path), rows(spark, [V3]))
     merged = records.merge_into(spark, str(tmp_path), rows(spark, [V2, W1]))
     assert sorted((r.rid, r.line_id) for r in merged.collect()) == [(1, 11), (2, 20)]
 
