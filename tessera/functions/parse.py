@@ -31,3 +31,8 @@ def to_finite_double(text: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """Empty or white space only (Java ``\\s``)."""
     return text.rlike(r"^[ \t\n\x0B\f\r]*\z")
+
+
+def utc_day(moment: str) -> Column:
+    """Calendar day of a timestamp column in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))

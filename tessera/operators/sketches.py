@@ -6,6 +6,8 @@
   probability ``1 - delta`` for ``depth = ceil(ln(1 / delta))``. The sketch is a
   ``groupBy(row, bucket).count()``: every map task emits at most ``depth * width`` rows, and the
   finished sketch has that many rows, a bound known before it is broadcast.
+* The most frequent items come from a frequent-items sketch (Misra and Gries, 1982), Spark's
+  ``approx_top_k``, which keeps a fixed number of counters and can be merged.
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
 """
 
@@ -65,10 +67,19 @@ def approx_frequency(items: DataFrame, item: str, max_error: float, delta: float
     return estimate(keys, item, sketch, depth, width)
 
 
-def approx_top_k(items: DataFrame, item: str, k: int, max_error: float, delta: float = 0.01) -> DataFrame:
-    """The ``k`` items with the largest count-min estimates: ``rank, item, est``."""
-    est = approx_frequency(items, item, max_error, delta)
-    return top_k(est, k, (F.desc("est"), F.asc(item)))
+def approx_top_k(items: DataFrame, item: str, k: int, parts: int = 64, tracked: int = 1 << 14) -> DataFrame:
+    """The ``k`` most frequent items with their estimated numbers of rows: ``rank, item, est``.
+
+    One pass over ``items``. They are dealt by hash into ``parts``, and each part is summarised by a
+    frequent-items sketch of at most ``tracked`` items, so the summaries neither grow with the input nor
+    meet in one task. An estimate is never below the true number, and above it by at most 3.5 rows in
+    every 4/3 ``tracked`` of the part (none while a part has fewer distinct items than ``tracked``).
+    """
+    wanted = max(int(k), 1)
+    summary = F.expr(f"approx_top_k(`{item}`, {wanted}, {max(tracked, wanted)})")
+    best = items.groupBy(F.pmod(F.xxhash64(item), F.lit(parts)).alias("part")).agg(summary.alias("top"))
+    found = best.select(F.explode("top").alias("t")).select(F.col("t.item").alias(item), F.col("t.count").alias("est"))
+    return top_k(found, k, (F.desc("est"), F.asc(item)))
 
 
 def approx_distinct(items: DataFrame, item: str, rsd: float = 0.005) -> DataFrame:

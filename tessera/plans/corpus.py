@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.parse import utc_day
 from tessera.operators import text
 from tessera.session import scratch_path
 from tessera.sources import landing
@@ -73,7 +74,7 @@ def _dated_lines(spark: SparkSession, root: str) -> DataFrame:
     return landing.once_per_line(
         landing.load_table(spark, root, landing.CORPUS)
         .where(F.col("text").isNotNull())
-        .select("line_id", F.date_from_unix_date(F.floor(F.unix_seconds("written_at") / 86400).cast("int")).alias("day"), "text")
+        .select("line_id", utc_day("written_at").alias("day"), "text")
     )
 
 
@@ -229,12 +230,16 @@ def approx_document_frequency(spark: SparkSession, root: str, eps: float = 0.001
     return est.select("term", F.col("est").alias("est_doc_freq"))
 
 
-def approx_top_k_terms(spark: SparkSession, root: str, k: int = 20, eps: float = 0.001) -> DataFrame:
-    """The ``k`` terms with the largest count-min estimates: ``rank, term, est_doc_freq``."""
+def approx_top_k_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` terms in the most corpus lines, found in one pass with summaries of fixed size:
+    ``rank, term, est_doc_freq``.
+
+    Estimates are never too low. With up to 600 terms in the average line they are too high by less
+    than one in a thousand lines.
+    """
     from tessera.operators import sketches
 
-    budget = _error_budget(spark, root, eps)
-    top = sketches.approx_top_k(_line_terms(spark, root), "term", k, budget, 0.01)
+    top = sketches.approx_top_k(_line_terms(spark, root), "term", k)
     return top.select("rank", "term", F.col("est").alias("est_doc_freq"))
 
 

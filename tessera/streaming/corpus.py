@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from tessera.functions import text as tok
+from tessera.functions.parse import utc_day
 from tessera.operators.ranking import top_k
 from tessera.operators.text import frequency_order
 from tessera.streaming import upsert
@@ -20,6 +21,9 @@ LENGTH_SCHEMA = StructType(
 HOURLY_SCHEMA = StructType(
     [StructField("hour", TimestampType()), StructField("term", StringType()), StructField("count", LongType())]
 )
+DAILY_SCHEMA = StructType(
+    [StructField("day", DateType()), StructField("term", StringType()), StructField("doc_freq", LongType())]
+)
 
 
 def _start(df: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -106,3 +110,24 @@ def start_hourly_term_counts(
 def hourly_term_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current ``hour, term, count``."""
     return upsert.read_current(spark, table, ["hour", "term"], HOURLY_SCHEMA)
+
+
+def start_daily_document_frequency(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Per UTC day of writing and term, the number of lines, in the upsert log ``table``.
+
+    A line counts in the day it was written, however late it lands: there is no watermark, and a batch
+    with late lines writes new counts for their days.
+    """
+    counts = (
+        once_per_line(lines)
+        .where(F.col("text").isNotNull())
+        .select(utc_day("written_at").alias("day"), F.explode(tok.distinct_terms("text")).alias("term"))
+        .groupBy("day", "term")
+        .agg(F.count(F.lit(1)).alias("doc_freq"))
+    )
+    return _start(counts, lambda b, i: upsert.write_batch(b, table, i), checkpoint, available_now)
+
+
+def daily_document_frequency(spark: SparkSession, table: str) -> DataFrame:
+    """Current ``day, term, doc_freq``."""
+    return upsert.read_current(spark, table, ["day", "term"], DAILY_SCHEMA)

@@ -44,3 +44,23 @@ def test_sketch_is_bounded_in_size(spark):
     items = spark.range(100_000).select((F.col("id") % 5000).cast("string").alias("w"))
     depth, width = sketches.sketch_shape(100_000, 50.0, 0.01)
     assert sketches.count_min_sketch(items, "w", depth, width).count() <= depth * width
+
+
+def test_frequent_items_of_a_long_tail(spark):
+    """Far more distinct items than counters: the frequent ones are found, within the stated error."""
+    tail = spark.range(200_000).select(F.concat(F.lit("rare"), "id").alias("w"))
+    often = spark.range(60_000).select(F.concat(F.lit("often"), F.floor(F.sqrt(F.col("id") / 100))).alias("w"))
+    items = tail.unionByName(often)
+    true = {r.w: r["count"] for r in often.groupBy("w").count().collect()}
+    top = sketches.approx_top_k(items, "w", 5, parts=4, tracked=1024).collect()
+    assert [r.rank for r in top] == [1, 2, 3, 4, 5]
+    error = 3.5 / 1024 * 0.75 * items.count()
+    fifth = sorted(true.values())[-5]
+    assert all(true[r.w] <= r.est <= true[r.w] + error and true[r.w] >= fifth - error for r in top)
+
+
+def test_frequent_items_of_small_tables(spark):
+    items = spark.createDataFrame([("b",), ("a",), ("b",), ("c",)], "w string")
+    assert [tuple(r) for r in sketches.approx_top_k(items, "w", 5).collect()] == [(1, "b", 2), (2, "a", 1), (3, "c", 1)]
+    assert sketches.approx_top_k(items, "w", 0).count() == 0
+    assert sketches.approx_top_k(items.limit(0), "w", 5).count() == 0
