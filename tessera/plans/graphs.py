@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import graph, importance, paths
+from tessera.operators import graph, importance, paths, triangles
 from tessera.session import scratch_path
 from tessera.sources import landing, shared
 
@@ -59,6 +59,11 @@ def distinct_edges(spark: SparkSession, root: str) -> DataFrame:
     return graph.distinct_edges(_edges(spark, root))
 
 
+def triangle_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How closely each node's neighbours are linked with each other: ``node, neighbours, triangles, clustering``."""
+    return triangles.triangle_counts(_edges(spark, root))
+
+
 def top_in_degree_nodes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` nodes with the most incoming edges: ``rank, node, in_degree, distinct_sources``."""
     return graph.top_in_degree_nodes(_edges(spark, root), k)
@@ -159,6 +164,17 @@ FROM ({READ_EDGES_SQL}) GROUP BY dst"""
 DISTINCT_EDGES_SQL = f"""
 SELECT src, dst, count(*) AS multiplicity FROM ({READ_EDGES_SQL}) GROUP BY src, dst"""
 
+TRIANGLE_COUNTS_SQL = f"""
+WITH edges AS ({READ_EDGES_SQL}),
+n AS (SELECT DISTINCT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+corner AS (
+  SELECT x.a AS node, count(*) AS triangles FROM n x JOIN n y ON x.a = y.a AND x.b < y.b JOIN n z ON z.a = x.b AND z.b = y.b
+  GROUP BY x.a),
+degree AS (SELECT a AS node, count(*) AS neighbours FROM n GROUP BY a)
+SELECT node, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbours >= 2 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS clustering
+FROM (SELECT src AS node FROM edges UNION SELECT dst FROM edges) LEFT JOIN degree USING (node) LEFT JOIN corner USING (node)"""
+
 TOP_IN_DEGREE_NODES_SQL = f"""
 SELECT row_number() OVER (ORDER BY in_degree DESC, node) AS rank, node, in_degree, distinct_sources
 FROM (SELECT dst AS node, count(*) AS in_degree, count(DISTINCT src) AS distinct_sources

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import entities, graph, paths, records, similarity, text
+from tessera.operators import backbone, entities, graph, paths, records, search, similarity, text
 from tessera.plans.sets import CURRENT_SET_RECORDS_SQL, SIMILAR_RECORD_GROUPS_SQL
 from tessera.session import scratch_path
 from tessera.sources import landing
@@ -125,6 +125,27 @@ def merged_records_job(spark: SparkSession, input_path: str, output: str, t: flo
     entities.merged_entities(members).write.parquet(output)
 
 
+def text_search_job(spark: SparkSession, searches_path: str, documents_path: str, output: str, k: int = 10) -> None:
+    """The ``k`` documents that answer each search text best, written as a parquet table
+    ``item_id, rank, doc_id, score``."""
+    found = search.best_documents(spark.read.parquet(searches_path), spark.read.parquet(documents_path), k)
+    found.write.parquet(output)
+
+
+def network_backbone_job(spark: SparkSession, input_path: str, output: str, text_files: bool = False) -> None:
+    """The cheapest edges that connect all that the network connects, written as ``edge_id src dst weight`` lines.
+
+    Next to them, ``<output>_edges`` is a parquet table of the same edges with their ``line_id`` and ``network_id``,
+    and ``<output>_rejects`` holds the lines that are not edges, with the reason.
+    """
+    raw = _landed(spark, input_path, output, landing.WEIGHTED_LINKS, text_files)
+    landing.weighted_link_line_rejects(raw).write.parquet(output.rstrip("/") + "_rejects")
+    table = output.rstrip("/") + "_edges"
+    chosen = backbone.network_backbone(landing.read_weighted_edges(raw))
+    chosen.select("line_id", "edge_id", "src", "dst", "weight", "network_id").write.parquet(table)
+    spark.read.parquet(table).select(F.concat_ws(" ", "edge_id", "src", "dst", "weight").alias("value")).write.text(output)
+
+
 # ---------------------------------------------------------------- runs over a table root
 
 
@@ -184,6 +205,20 @@ def run_merged_records_job(spark: SparkSession, root: str, t: float = 0.8) -> Da
     return spark.read.parquet(out)
 
 
+def run_text_search_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Run :func:`text_search_job` with the benchmark texts as searches; return ``item_id, rank, doc_id, score``."""
+    out = scratch_path(spark, "text-search")
+    text_search_job(spark, _table(root, "benchmark"), _table(root, "documents"), out, k)
+    return spark.read.parquet(out)
+
+
+def run_network_backbone_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`network_backbone_job`; return ``line_id, edge_id, src, dst, weight, network_id``."""
+    out = scratch_path(spark, "network-backbone")
+    network_backbone_job(spark, _table(root, landing.WEIGHTED_LINKS), out)
+    return spark.read.parquet(f"{out}_edges")
+
+
 def write_sorted_shards(spark: SparkSession, root: str, t: float = 0.8, n: int = 4) -> DataFrame:
     """Export the Jaccard pairs of the current set records at ``t`` into at most ``n`` sorted
     files and read them back, with the number of the file: ``rid1, rid2, sim, shard``."""
@@ -198,3 +233,26 @@ MERGED_RECORDS_SQL = f"""
 WITH cur AS ({CURRENT_SET_RECORDS_SQL}), grouped AS ({SIMILAR_RECORD_GROUPS_SQL}),
 member AS (SELECT cur.rid, tokens, coalesce(group_id, cur.rid) AS entity_id FROM cur LEFT JOIN grouped ON grouped.rid = cur.rid)
 SELECT entity_id, count(*) AS n_records, list_sort(list_distinct(flatten(list(tokens)))) AS tokens FROM member GROUP BY entity_id"""
+
+# The ten best documents per search, over the views ``benchmark`` and ``documents``.
+TEXT_SEARCH_SQL = r"""
+WITH pieces AS (
+  SELECT doc_id, piece AS term FROM (
+    SELECT doc_id, unnest(regexp_split_to_array(lower(replace(text, chr(304), 'i' || chr(775))),
+           '[ \t\n\r\f\x0B*$&#/"'',.:;?!\[\](){}<>~_-]+')) AS piece FROM documents)
+  WHERE regexp_matches(piece, '^[a-z]')),
+wanted AS (
+  SELECT DISTINCT item_id, piece AS term FROM (
+    SELECT item_id, unnest(regexp_split_to_array(lower(replace(text, chr(304), 'i' || chr(775))),
+           '[ \t\n\r\f\x0B*$&#/"'',.:;?!\[\](){}<>~_-]+')) AS piece FROM benchmark)
+  WHERE regexp_matches(piece, '^[a-z]')),
+lengths AS (SELECT doc_id, count(*) AS len FROM pieces GROUP BY doc_id),
+held AS (SELECT doc_id, term, count(*) AS tf FROM pieces GROUP BY ALL),
+known AS (SELECT term, count(*) AS df FROM held GROUP BY term),
+total AS (SELECT count(*) AS n, avg(len) AS mean FROM lengths),
+scored AS (
+  SELECT item_id, doc_id,
+         round(sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * len / mean))), 9) AS score
+  FROM wanted JOIN held USING (term) JOIN known USING (term) JOIN lengths USING (doc_id), total GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank, doc_id, score
+FROM scored QUALIFY rank <= 10"""

@@ -14,6 +14,7 @@ TABLES = (
     "weighted_link_lines",
     "set_lines",
     "documents",
+    "benchmark",
     "lineitem",
 )
 
