@@ -3,13 +3,14 @@
 Only the number of pieces of each length matters for that, at most ``CAPACITY`` numbers whatever the
 corpus holds. On this histogram the driver solves the configuration linear program: a configuration
 is a set of lengths that fit into one sequence, and as few as possible must hold all pieces.
-Multiplicative weights price the lengths, and a knapsack dynamic program finds the best configuration
-for the prices. The fractional solution is rounded down; what remains is packed best-fit.
+Multiplicative weights price the lengths, and a knapsack dynamic program finds the best configurations
+for the prices. The fractional solution is rounded; the few pieces that remain are packed best-fit.
 The pieces then look up their places by length and rank, spread over the cluster.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -23,68 +24,80 @@ from tessera.llm.word_encoder import word_encoder
 from tessera.llm.word_scan import filled, slices
 
 CAPACITY = 2048
-ROUNDS = 300
+CHOICES = 32  # lengths for which one pricing looks for a configuration
+SOLUTIONS = 2  # times that the linear program is solved
 SEPARATOR = 0
 
 Plan = list[tuple[tuple[int, ...], int]]
 
 
-def _best_configuration(lengths: np.ndarray, values: np.ndarray, capacity: int) -> Counter:
-    """Unbounded knapsack: the multiset of lengths of greatest value that fits."""
-    best, chosen = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(int(lengths[0]), capacity + 1):
-        n = int(np.searchsorted(lengths, room, "right"))
-        totals = best[room - lengths[:n]] + values[:n]
-        i = int(totals.argmax())
-        best[room], chosen[room] = (totals[i], i) if totals[i] > best[room - 1] else (best[room - 1], -1)
-    configuration, room = Counter(), capacity
-    while room > 0:
-        if chosen[room] < 0:
+def _best_values(values: np.ndarray) -> np.ndarray:
+    """Unbounded knapsack: the greatest value of lengths that fit into each room. ``values`` is by length."""
+    capacity = len(values) - 1
+    best, backwards = np.zeros(capacity + 1), values[::-1]
+    for room in range(1, capacity + 1):
+        best[room] = max(best[room - 1], (best[:room] + backwards[capacity - room : capacity]).max())
+    return best
+
+
+def _configuration(best: np.ndarray, values: np.ndarray, first: int) -> Counter:
+    """The most valuable configuration that holds the length ``first``."""
+    held, room = Counter([first]), len(values) - 1 - first
+    while room > 0 and best[room] > 0:
+        totals = best[:room] + values[room:0:-1]
+        rest = int(totals.argmax())
+        if totals[rest] >= best[room] - 1e-9:
+            held[room - rest] += 1
+            room = rest
+        else:
             room -= 1
-            continue
-        configuration[int(chosen[room])] += 1
-        room -= int(lengths[chosen[room]])
-    return configuration
+    return held
 
 
-def _fractional(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int) -> list[tuple[Counter, float]]:
-    """Configurations and how often each is used, together covering every length's count.
+def _fractional(counts: np.ndarray) -> dict[tuple[tuple[int, int], ...], float]:
+    """Configurations and how often each is used, together covering the ``counts`` of every length.
 
-    Each round adds the configuration that is worth most while covered lengths lose weight.
+    A length is priced by its size, and more if no two such pieces fit into one sequence, times a weight that
+    falls as more of it is covered. Each pricing gives
+    the best configurations that have no length in common, and covers at least one length for good.
     """
-    covered, used = np.zeros(len(lengths)), []
-    for _ in range(rounds):
-        left = covered / counts
-        weight = np.exp(-np.minimum(50, (left - left.min()) * 8)) / counts
-        configuration = _best_configuration(lengths, weight, capacity)
-        # As often as the scarcest of its lengths allows in this round.
-        times = min(counts[i] / n for i, n in configuration.items()) / 8
-        for i, n in configuration.items():
-            covered[i] += n * times
-        used.append((configuration, times))
-        if (covered >= counts).all():
-            break
+    sizes, covered, used = np.arange(len(counts)), np.zeros(len(counts)), defaultdict(float)
+    prices = sizes + np.where(2 * sizes >= len(counts), len(counts) / 4, 0)
+    wanted = counts > 0
+    while wanted.any():
+        share = np.divide(covered, counts, out=np.zeros(len(counts)), where=counts > 0)
+        values = np.where(wanted, prices * np.exp(-share), 0.0)
+        best = _best_values(values)
+        taken: set[int] = set()
+        for first in np.argsort(-np.where(wanted, best[::-1] + values, 0.0))[: min(CHOICES, wanted.sum())].tolist():
+            held = _configuration(best, values, first)
+            if taken.isdisjoint(held):
+                taken |= set(held)
+                times = min(counts[length] / n for length, n in held.items())
+                for length, n in held.items():
+                    covered[length] += n * times
+                used[tuple(sorted(held.items(), reverse=True))] += times
+        wanted = covered < counts * (1 - 1e-9)
     return used
 
 
-def pack_lengths(histogram: dict[int, int], capacity: int = CAPACITY, rounds: int = ROUNDS) -> Plan:
-    """``(lengths of one sequence, number of such sequences)`` that hold every piece exactly once."""
-    plan: Plan = [((capacity,), n) for length, n in histogram.items() if length == capacity and n]
-    lengths = np.array(sorted(x for x, n in histogram.items() if n and x < capacity), np.int64)
-    left = np.array([histogram[int(x)] for x in lengths], np.int64)
-    if len(lengths):
-        merged: dict[tuple, float] = defaultdict(float)
-        for configuration, times in _fractional(lengths, left.astype(float), capacity, rounds):
-            merged[tuple(sorted(configuration.items(), reverse=True))] += times
-        # Fullest first, rounded down, and never more than the pieces that are left.
-        filled_to = lambda c: sum(int(lengths[i]) * n for i, n in c)
-        for configuration, times in sorted(merged.items(), key=lambda x: (-filled_to(x[0]), -x[1], x[0])):
-            times = min([int(times), *(int(left[i]) // n for i, n in configuration)])
-            if times and filled_to(configuration) >= capacity * 0.999:
-                plan.append((tuple(int(lengths[i]) for i, n in configuration for _ in range(n)), times))
-                for i, n in configuration:
-                    left[i] -= n * times
-    return plan + _best_fit(dict(zip(lengths.tolist(), left.tolist(), strict=True)), capacity)
+def pack_lengths(histogram: dict[int, int], capacity: int = CAPACITY) -> Plan:
+    """``(lengths of one sequence, number of such sequences)`` that hold every piece exactly once.
+
+    Configurations that leave no room are rounded up, as long as there are pieces for them. The program is
+    solved again for the pieces left over, and what then remains is packed best-fit.
+    """
+    plan: Plan = [((capacity,), histogram[capacity])] if histogram.get(capacity) else []
+    left = np.array([histogram.get(x, 0) if x < capacity else 0 for x in range(capacity + 1)], np.int64)
+    for _ in range(SOLUTIONS):
+        used = _fractional(left.astype(float))
+        for held, times in sorted(used.items(), key=lambda x: (-x[1], x[0])):
+            times = min([math.ceil(times - 1e-6), *(int(left[length]) // n for length, n in held)])
+            if times and sum(length * n for length, n in held) == capacity:
+                plan.append((tuple(length for length, n in held for _ in range(n)), times))
+                for length, n in held:
+                    left[length] -= n * times
+    return plan + _best_fit({x: int(n) for x, n in enumerate(left) if n}, capacity)
 
 
 def _best_fit(histogram: dict[int, int], capacity: int) -> Plan:
@@ -171,14 +184,14 @@ def _slots(plan: Plan) -> dict[int, np.ndarray]:
     return {length: np.array(rows, np.int64).T for length, rows in slots.items()}
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, rounds: int = ROUNDS) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` (of :func:`token_pieces`) with ``sequence_id`` and ``offset``, their place there.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. No pieces give no rows.
     """
     pieces = pieces.checkpoint()
     histogram = {r.length: r.n for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    slots = _slots(pack_lengths(histogram, capacity, rounds))
+    slots = _slots(pack_lengths(histogram, capacity))
 
     def place(batches):
         for batch in batches:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
+from tessera.llm import sequence_packing
 from tessera.llm.sequence_packing import pack_lengths, pack_pieces, token_pieces
 from tessera.llm.token_counts import PieceModel, token_counts
 from tessera.llm.word_encoder import WordEncoder
@@ -79,3 +81,12 @@ def test_counts_equal_a_segmentation_of_each_word(spark):
         found = [best_segmentation(model, "▁" + w.decode().replace("\0", "\x1c")) for w in words]
         assert (r.n_words, r.n_tokens) == (len(found), sum(n for _, n in found))
         assert abs(r.log_probability - sum(s for s, _ in found)) < 1e-6
+
+
+def test_most_pieces_are_packed_by_the_linear_program(monkeypatch):
+    rng = random.Random(3)
+    counts = Counter(min(2047, int(rng.lognormvariate(5.5, 1)) + 1) for _ in range(20000))
+    left = []
+    monkeypatch.setattr(sequence_packing, "_best_fit", lambda histogram, _: left.append(sum(histogram.values())) or [])
+    pack_lengths(counts)
+    assert left[0] < 0.2 * 20000
