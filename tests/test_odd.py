@@ -19,6 +19,7 @@ CASES = [
     (graphs.read_weighted_edges, graphs.READ_WEIGHTED_EDGES_SQL),
     (graphs.weighted_link_line_rejects, graphs.WEIGHTED_LINK_LINE_REJECTS_SQL),
     (graphs.shortest_paths, graphs.SHORTEST_PATHS_SQL),
+    (graphs.triangle_counts, graphs.TRIANGLE_COUNTS_SQL),
     (graphs.part_order_reverse_adjacency, graphs.PART_ORDER_REVERSE_ADJACENCY_SQL),
     (sets.read_set_records, sets.READ_SET_RECORDS_SQL),
     (sets.set_line_rejects, sets.SET_LINE_REJECTS_SQL),
