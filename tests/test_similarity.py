@@ -135,3 +135,14 @@ def test_copies_and_long_records(spark):
     rows += [(20, ["a", "b", "c", "d"]), (3000, long), (21, long[::-1]), (22, [*long[:650], "x"]), (23, long[300:]), (24, []), (25, []), (26, ["a"]), (27, ["a"])]
     for t in (0.75, 0.8, 1.0):
         assert as_dict(similarity.jaccard_join(spark.createDataFrame(rows, SCHEMA), t)) == pytest.approx(brute(rows, t))
+
+
+def test_distinct_candidates_are_not_shuffled(spark):
+    rows = [(i, sorted({f"a{i % 3}", f"b{i % 5}", f"c{i % 7}", *(f"d{i % 2}{j}" for j in range(9))})) for i in range(60)]
+    ordered = similarity.ordered_records(spark.createDataFrame(rows, SCHEMA))
+    listed = similarity.dedupe_pairs(similarity.candidate_pairs(similarity.prefix_tokens(ordered, 0.8), 0.8))
+    whole = similarity.candidate_pairs(similarity.prefix_tokens(ordered, 0.8, whole=True), 0.8)
+    distinct = similarity.dedupe_pairs(whole)
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (whole, distinct)]
+    assert shuffles[0] == shuffles[1]
+    assert sorted(map(tuple, distinct.collect())) == sorted(map(tuple, listed.collect()))
