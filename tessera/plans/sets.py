@@ -95,10 +95,9 @@ def dedupe_pairs(spark: SparkSession, root: str, t: float = 0.8) -> DataFrame:
 def verify_jaccard(spark: SparkSession, root: str, t: float = 0.8) -> DataFrame:
     """Distinct candidate pairs at ``t`` scored and kept at ``sim >= t``: ``rid1, rid2, sim``."""
     current = _current(spark, root)
-    ordered = similarity.order_by_frequency(current, similarity.token_frequency(current))
-    pairs = similarity.dedupe_pairs(
-        similarity.candidate_pairs(similarity.prefix_tokens(ordered, t), t)
-    )
+    ordered = similarity.order_by_frequency(current, similarity.token_frequency(current)).checkpoint()
+    prefixes = similarity.prefix_tokens(similarity.signed(ordered), t, keep=similarity.SIGNATURE)
+    pairs = similarity.dedupe_pairs(similarity.candidate_pairs(prefixes, t))
     return similarity.verify_jaccard(pairs, ordered, t)
 
 

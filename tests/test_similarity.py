@@ -146,3 +146,13 @@ def test_distinct_candidates_are_not_shuffled(spark):
     shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (whole, distinct)]
     assert shuffles[0] == shuffles[1]
     assert sorted(map(tuple, distinct.collect())) == sorted(map(tuple, listed.collect()))
+
+
+def test_unlike_candidates_are_not_verified(spark):
+    """Records that share one rare token of ten: their signatures tell them apart before they are gathered."""
+    rows = [(i, ["shared", *(f"c{i}-{j}" for j in range(9))]) for i in range(50)] + [(100, ["shared", *(f"c0-{j}" for j in range(8))])]
+    ordered = similarity.ordered_records(spark.createDataFrame(rows, SCHEMA)).withColumn("tokens", F.reverse("tokens"))
+    prefixes = similarity.prefix_tokens(similarity.signed(ordered), 0.8, keep=similarity.SIGNATURE)
+    pairs = similarity.dedupe_pairs(similarity.candidate_pairs(prefixes, 0.8))
+    assert pairs.count() < 20
+    assert as_dict(similarity.verify_jaccard(pairs, ordered, 0.8)) == {(0, 100): 0.9}
