@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations
@@ -137,6 +138,26 @@ def test_copies_and_long_records(spark):
         assert as_dict(similarity.jaccard_join(spark.createDataFrame(rows, SCHEMA), t)) == pytest.approx(brute(rows, t))
 
 
+def test_unlike_records_do_not_meet(spark):
+    """Records that share one rare token each: many candidates, but none is scored, and few rows meet."""
+    rows = [(i, sorted([f"a{i % 20}", f"b{i // 20}", *(f"c{i}-{j}" for j in range(8))])) for i in range(400)]
+    rows += [(1000 + i, [*rows[i][1][:-1], "x"]) for i in range(0, 400, 40)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    ordered = similarity.ordered_records(df)
+    keys = similarity.meeting_keys(ordered, Decimal("0.8"))
+    assert keys.groupBy("key").count().agg(F.max("count")).first()[0] <= 2
+    assert as_dict(similarity.jaccard_join(df, 0.8)) == pytest.approx(brute(rows, 0.8))
+
+
+@pytest.mark.parametrize("t", [0.3, 0.5, 0.8])
+def test_sets_of_all_sizes_meet(spark, t):
+    """Sizes on both sides of the limits between single tokens and couples as keys."""
+    rng = random.Random(3)
+    base = [f"w{j}" for j in range(90)]
+    rows = [(i, rng.sample(base[: n + 2], n)) for i, n in enumerate([*range(1, 80), *range(1, 80)])]
+    assert as_dict(similarity.jaccard_join(spark.createDataFrame(rows, SCHEMA), t)) == pytest.approx(brute(rows, t))
+
+
 def test_distinct_candidates_are_not_shuffled(spark):
     rows = [(i, sorted({f"a{i % 3}", f"b{i % 5}", f"c{i % 7}", *(f"d{i % 2}{j}" for j in range(9))})) for i in range(60)]
     ordered = similarity.ordered_records(spark.createDataFrame(rows, SCHEMA))
