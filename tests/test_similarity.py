@@ -177,3 +177,14 @@ def test_unlike_candidates_are_not_verified(spark):
     pairs = similarity.dedupe_pairs(similarity.candidate_pairs(prefixes, 0.8))
     assert pairs.count() < 20
     assert as_dict(similarity.verify_jaccard(pairs, ordered, 0.8)) == {(0, 100): 0.9}
+
+
+def test_long_sets_are_told_apart_by_their_signatures(spark):
+    """Unlike sets of 900 tokens pass the short signature, but not the long one; near copies pass both."""
+    rows = [(i, [f"w{i}-{j}" for j in range(900)]) for i in range(12)] + [(20, [*(f"w0-{j}" for j in range(850)), "x"])]
+    sets = similarity.signed(similarity.records_of(spark.createDataFrame(rows, SCHEMA)))
+    ends = [sets.select(*[F.col(c).alias(f"{c}{end}") for c in ("rid", "n", *similarity.SIGNATURE, *similarity.LONG_SIGNATURE)]) for end in "12"]
+    pairs = ends[0].join(ends[1], F.col("rid1") < F.col("rid2"))
+    t = Decimal("0.8")
+    assert pairs.where(similarity.signature_filter(t)).count() > 60
+    assert [(r.rid1, r.rid2) for r in pairs.where(similarity.signature_filter(t, similarity.LONG_SIGNATURE)).collect()] == [(0, 20)]
