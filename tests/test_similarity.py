@@ -188,3 +188,14 @@ def test_long_sets_are_told_apart_by_their_signatures(spark):
     t = Decimal("0.8")
     assert pairs.where(similarity.signature_filter(t)).count() > 60
     assert [(r.rid1, r.rid2) for r in pairs.where(similarity.signature_filter(t, similarity.LONG_SIGNATURE)).collect()] == [(0, 20)]
+
+
+def test_records_are_ordered_where_they_lie(spark):
+    """Every record is listed rarest token first in the same order, without a shuffled row for each of its tokens."""
+    rows = [(i, ["all", f"own{i}", "even" if i % 2 == 0 else "odd", f"third{i % 3}", None, "all"]) for i in range(30)] + [(99, []), (100, None)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    ordered = similarity.hashed_records(df)
+    assert "Exchange" not in ordered._jdf.queryExecution().executedPlan().toString()
+    named = {r.h: r.token for r in df.select(F.explode("tokens").alias("token")).distinct().select("token", F.xxhash64("token").alias("h")).collect() if r.token}
+    got = {r.rid: [named[h] for h in r.tokens] for r in ordered.collect()}
+    assert got == {i: [f"own{i}", f"third{i % 3}", "even" if i % 2 == 0 else "odd", "all"] for i in range(30)}
