@@ -57,9 +57,11 @@ def avg_word_length_by(docs: DataFrame, by: str, text_col: str = "text") -> Data
 def word_occurrence_counts(docs: DataFrame, id_col: str = "line_id", text_col: str = "text") -> DataFrame:
     """Occurrences of each word (word tokenizer) and the documents that hold it: ``token, occurrences,
     lines``."""
-    words = docs.select(id_col, F.explode(tok.word_pieces(text_col)).alias("token")).where(tok.kept("token"))
-    per_line = words.groupBy(id_col, "token").agg(F.count(F.lit(1)).alias("n"))
-    return per_line.groupBy("token").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("lines"))
+    pieces = tok.word_pieces(text_col)
+    # Each document gives its words, then its distinct words, so only totals by word are held and shuffled.
+    listed = docs.select(F.posexplode(F.array(pieces, F.array_distinct(pieces))).alias("once", "pieces"))
+    words = listed.select("once", F.explode("pieces").alias("token")).where(tok.kept("token"))
+    return words.groupBy("token").agg(F.count_if(F.col("once") == 0).alias("occurrences"), F.count_if(F.col("once") == 1).alias("lines"))
 
 
 def document_frequency(docs: DataFrame, id_col: str = "line_id", text_col: str = "text") -> DataFrame:

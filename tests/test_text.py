@@ -85,6 +85,13 @@ def test_word_occurrences_count_repeats_and_lines(spark):
     assert got == {("a", 1, 1), ("b", 3, 2)}
 
 
+@pytest.mark.parametrize("count", [text.word_occurrence_counts])
+def test_repeats_are_counted_inside_the_line(spark, count):
+    """No aggregate holds a row for each line and word: their number grows with the corpus, that of words hardly does."""
+    df = spark.createDataFrame([(1, "b a b"), (2, "B 9")], "line_id long, text string")
+    assert "Aggregate(keys=[line_id" not in count(df)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_term_index_sorted(spark):
     df = spark.createDataFrame([(9, "x"), (2, "x y"), (5, "x")], "line_id long, text string")
     got = {r.term: (list(r.line_ids), r.doc_freq) for r in text.term_index(df).collect()}
