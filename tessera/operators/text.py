@@ -94,6 +94,19 @@ def top_k_terms_by(docs: DataFrame, by: str, k: int = 10, text_col: str = "text"
     return top_k_per_group(document_frequency_by(docs, by, text_col), k, (by,), frequency_order())
 
 
+def term_counts(docs: DataFrame, id_col: str = "line_id", text_col: str = "text") -> DataFrame:
+    """How often each document holds each of its terms: ``id, term, tf``.
+
+    Terms are sorted and counted inside the row, so a task holds one document at a time.
+    """
+    ordered = docs.select(id_col, F.array_sort(tok.all_term_pieces(text_col)).alias("_terms"))
+    new = lambda i: ~F.get("_terms", i).eqNullSafe(F.get("_terms", i - 1))
+    starts = ordered.withColumn("_starts", F.filter(F.sequence(F.lit(0), F.size("_terms") - 1), new))
+    end = lambda i: F.coalesce(F.get("_starts", i + 1), F.size("_terms"))
+    counted = F.transform("_starts", lambda at, i: F.struct(F.get("_terms", at).alias("term"), (end(i) - at).cast("long").alias("tf")))
+    return starts.where(F.size("_terms") > 0).select(id_col, F.inline(counted)).where(tok.kept("term"))
+
+
 def keywords(docs: DataFrame, k: int = 5, id_col: str = "line_id", text_col: str = "text") -> DataFrame:
     """The ``k`` terms that set each document apart most: ``id, rank, term, tf, doc_freq, weight``.
 
@@ -101,8 +114,7 @@ def keywords(docs: DataFrame, k: int = 5, id_col: str = "line_id", text_col: str
     among documents with terms; ties go to the smaller term. A term in every document weighs 0 but may be
     kept. Documents without terms have no row. Frequent terms' rows are spread when they look up their counts.
     """
-    pieces = docs.select(id_col, F.explode(tok.all_term_pieces(text_col)).alias("term")).where(tok.kept("term"))
-    occurring = pieces.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+    occurring = term_counts(docs, id_col, text_col)
     frequency = document_frequency(docs, text_col=text_col).checkpoint()
     n = docs.where(F.exists(tok.all_term_pieces(text_col), tok.kept)).count()
     weight = F.round(F.col("tf") * F.log(F.lit(float(n)) / F.col("doc_freq")), 9)

@@ -85,7 +85,7 @@ def test_word_occurrences_count_repeats_and_lines(spark):
     assert got == {("a", 1, 1), ("b", 3, 2)}
 
 
-@pytest.mark.parametrize("count", [text.word_occurrence_counts])
+@pytest.mark.parametrize("count", [text.word_occurrence_counts, text.keywords])
 def test_repeats_are_counted_inside_the_line(spark, count):
     """No aggregate holds a row for each line and word: their number grows with the corpus, that of words hardly does."""
     df = spark.createDataFrame([(1, "b a b"), (2, "B 9")], "line_id long, text string")
