@@ -199,3 +199,9 @@ def test_records_are_ordered_where_they_lie(spark):
     named = {r.h: r.token for r in df.select(F.explode("tokens").alias("token")).distinct().select("token", F.xxhash64("token").alias("h")).collect() if r.token}
     got = {r.rid: [named[h] for h in r.tokens] for r in ordered.collect()}
     assert got == {i: [f"own{i}", f"third{i % 3}", "even" if i % 2 == 0 else "odd", "all"] for i in range(30)}
+
+
+def test_rows_of_one_record_are_one_set(spark):
+    rows = [(1, ["a", "b", "c"]), (1, ["a", "b", "c"]), (2, ["a", "b", "c", "d"]), (3, ["a"]), (3, ["b", "c"])]
+    pairs = similarity.jaccard_join(spark.createDataFrame(rows, SCHEMA), 0.7)
+    assert sorted(map(tuple, pairs.collect())) == [(1, 2, 0.75), (1, 3, 1.0), (2, 3, 0.75)]
