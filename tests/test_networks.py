@@ -8,7 +8,7 @@ import random
 import pytest
 
 from tessera.operators.backbone import network_backbone
-from tessera.operators.search import best_documents
+from tessera.operators.search import best_documents, in_blocks
 from tessera.operators.triangles import triangle_counts
 from tessera.plans import jobs
 
@@ -77,3 +77,13 @@ def test_search_ranks_copies_equally_and_by_id(spark):
     assert found[0].score == found[1].score
     assert best_documents(searches, docs, 0).count() == 0
     assert best_documents(searches, docs.limit(0), 3).count() == 0
+
+
+def test_documents_of_a_frequent_term_are_dealt_over_blocks(spark):
+    held = spark.createDataFrame([(i, "the") for i in range(200)] + [(1, "fox")], "doc_id long, term string")
+    searched = spark.createDataFrame([(7, "the"), (8, "the"), (8, "fox")], "item_id long, term string")
+    found = spark.createDataFrame([("the", 200), ("fox", 1)], "term string, doc_freq long")
+    dealt, repeated = in_blocks(held, searched, found, 20)
+    assert dealt.groupBy("term", "block").count().agg({"count": "max"}).first()[0] < 50
+    met = sorted((r.item_id, r.doc_id, r.term) for r in dealt.join(repeated, ["term", "block"]).collect())
+    assert met == sorted([(item, i, "the") for item in (7, 8) for i in range(200)] + [(8, 1, "fox")])
