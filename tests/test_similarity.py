@@ -149,6 +149,13 @@ def test_unlike_records_do_not_meet(spark):
     assert as_dict(similarity.jaccard_join(df, 0.8)) == pytest.approx(brute(rows, 0.8))
 
 
+def test_larger_records_do_not_meet_on_one_token(spark):
+    """Sets of 30 tokens at a low threshold: all share one token, and no two share another."""
+    rows = [(i, ["a", *(f"c{i}-{j}" for j in range(29))]) for i in range(50)]
+    ordered = similarity.ordered_records(spark.createDataFrame(rows, SCHEMA)).withColumn("tokens", F.reverse("tokens"))
+    assert similarity.meeting_keys(ordered, Decimal("0.5")).groupBy("key").count().agg(F.max("count")).first()[0] == 1
+
+
 @pytest.mark.parametrize("t", [0.3, 0.5, 0.8])
 def test_sets_of_all_sizes_meet(spark, t):
     """Sizes on both sides of the limits between single tokens and couples as keys."""
