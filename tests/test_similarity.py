@@ -129,6 +129,15 @@ def test_minhash_returns_only_true_pairs(spark):
     assert all(got[p] == pytest.approx(exact[p]) for p in got)
 
 
+def test_unlike_records_of_one_bucket_are_no_candidates(spark):
+    """Short records with the same two frequent tokens often agree in a band; their signatures tell them apart."""
+    rows = [(i, ["ltd", "the", f"own{i}"]) for i in range(60)] + [(100, ["ltd", "the", "own5"])]
+    candidates = minhash.minhash_candidates(similarity.records_of(spark.createDataFrame(rows, SCHEMA)), 0.8).distinct()
+    found = {(r.rid1, r.rid2) for r in candidates.collect()}
+    assert (5, 100) in found
+    assert len(found) < 30
+
+
 def test_copies_and_long_records(spark):
     """Copies in any token order, near copies of long sets, and sets of one token."""
     long = [f"w{j}" for j in range(700)]
