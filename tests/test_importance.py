@@ -53,3 +53,15 @@ def test_no_edges_and_wrong_share(spark):
     assert page_rank(none).count() == 0
     with pytest.raises(ValueError):
         page_rank(none, 1.0)
+
+
+def test_rounds_move_only_edges_between_nodes_that_pass_on(spark):
+    """Edges to nodes without outgoing edges wait for the last step, and stored edges are not shuffled again."""
+    edges = spark.createDataFrame([(1, 2), (2, 1), *((1, 10 + i) for i in range(50))], "src long, dst long")
+    shares, nodes, ends = importance._prepared(edges)
+    assert (shares.where("inner").count(), nodes.count(), ends) == (2, 2, 50)
+    received = importance._received(nodes.withColumn("start", nodes.lost), shares.where("inner").hint("merge"))
+    plan = received._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan
+    prepared = received._jdf.queryExecution().executedPlan().toString()
+    assert prepared.count("Exchange hashpartitioning(src") == 1
