@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tessera.llm.word_encoder import ranges
-from tessera.llm.word_scan import SLICE_BYTES, WordMemo, scan, slices
+from tessera.llm.word_scan import WordMemo, scan, slices
 from tessera.session import scratch_path
 
 REMEMBERED = 1_500_000  # pieces of text kept between batches, about 70 bytes each
@@ -187,7 +187,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES // 4):
+            for part in slices(batch, "text"):
                 found = token_pairs(byte_level, pieces).align(part.column(place))
                 yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, found.values())], [*part.schema.names, *found])
 

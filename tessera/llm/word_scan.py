@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21  # texts are scanned in slices of about this size; one longer text is one slice
+SLICE_BYTES = 1 << 19  # texts are scanned in slices of about this size; one longer text is one slice
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -46,7 +46,7 @@ _tables: dict[str, np.ndarray] = {"up": _powers(_BASE, 1), "down": _powers(_INVE
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_tables["up"]) < n <= 2 * SLICE_BYTES:
+    if len(_tables["up"]) < n <= 8 * SLICE_BYTES:
         _tables["up"], _tables["down"] = _powers(_BASE, n), _powers(_INVERSE, n)
     if n > len(_tables["up"]):
         return _powers(_BASE, n), _powers(_INVERSE, n)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,7 +14,9 @@ import pyarrow as pa
 from tessera.llm import sequence_packing
 from tessera.llm.sequence_packing import pack_lengths, pack_pieces, token_pieces
 from tessera.llm.token_counts import PieceModel, token_counts
+from tessera.llm.toxicity import word_inputs
 from tessera.llm.word_encoder import WordEncoder
+from tessera.llm.word_scan import slices
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -90,3 +93,14 @@ def test_most_pieces_are_packed_by_the_linear_program(monkeypatch):
     monkeypatch.setattr(sequence_packing, "_best_fit", lambda histogram, _: left.append(sum(histogram.values())) or [])
     pack_lengths(counts)
     assert left[0] < 0.2 * 20000
+
+
+def test_work_arrays_stay_small():
+    """A worker may keep the memory that its largest slice of texts took."""
+    batch = pa.RecordBatch.from_pydict({"text": ["some words of a text " * 500] * 400})
+    tracemalloc.start()
+    for part in slices(batch, "text"):
+        word_inputs(part.column("text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 48 << 20
